@@ -86,3 +86,18 @@ def topic_read(spark: SparkSession, data_dir: str, topic: str = TELEMETRY_TOPIC,
 def tail_messages(spark: SparkSession, data_dir: str, topic: str = TELEMETRY_TOPIC,
                   n: int = 2000) -> DataFrame:
     return topics.tail_messages(topic_read(spark, data_dir, topic), n)
+
+
+def stored_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.operators import stored as St
+    return St.stored_events(telemetry_records(spark, data_dir))
+
+
+def stored_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetlens.operators import stored as St
+    return St.stored_event_lists(stored_event_rows(spark, data_dir))
+
+
+def latest_events(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
+    from fleetlens.operators import stored as St
+    return St.latest_events(stored_event_rows(spark, data_dir), n)
