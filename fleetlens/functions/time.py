@@ -42,9 +42,19 @@ def epoch_ns_literal(value) -> int:
     return int(dt.timestamp()) * 1_000_000_000 + dt.microsecond * 1000
 
 
+def floor_div(x: Column, n: int) -> Column:
+    """Exact integer floor division of a 64-bit column (no detour through a double)."""
+    return F.floor(x.cast("decimal(20,0)") / F.lit(n).cast("decimal(20,0)")).cast("bigint")
+
+
+def ceil_div(x: Column, n: int) -> Column:
+    """Exact integer ceiling division of a 64-bit column."""
+    return F.ceil(x.cast("decimal(20,0)") / F.lit(n).cast("decimal(20,0)")).cast("bigint")
+
+
 def ns_to_ts(ns: Column) -> Column:
     """Epoch nanoseconds to a timestamp, floor-divided exactly to microseconds."""
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("bigint"))
+    return F.timestamp_micros(floor_div(ns, 1000))
 
 
 def iso_to_ts(text: Column) -> Column:
@@ -79,7 +89,7 @@ def event_time(v: Column) -> Column:
         | kind.startswith("INT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT") \
         | kind.startswith("FLOAT")
     from_number = F.when(num > F.lit(NS_THRESHOLD),
-                         F.timestamp_micros(F.floor(num / F.lit(1000)).cast("bigint"))) \
+                         F.timestamp_micros(F.floor(num / F.lit(1000).cast("decimal(4,0)")).cast("bigint"))) \
         .otherwise(seconds_to_ts(num))
     from_text = F.when(F.regexp_like(text, F.lit(r"^[0-9]+$")),
                        seconds_to_ts((text).try_cast("decimal(38,0)"))).otherwise(iso_to_ts(text))
