@@ -101,3 +101,13 @@ def stored_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_events(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
     from fleetlens.operators import stored as St
     return St.latest_events(stored_event_rows(spark, data_dir), n)
+
+
+def topic_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the BGP alerts as JSON messages keyed by router and read the topic back."""
+    from fleetlens.session import run_dir
+    path = target or f"{run_dir(spark, 'alerts-topic')}/topic"
+    alerts = bgp_alerts(spark, data_dir)
+    topics.write_topic(topics.to_messages(alerts, "router", ["alert_ts", "router", "reason", "detail"]),
+                       path, "alerts", 3)
+    return topics.read_topic(spark, path, "alerts").select("key", "value")
