@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import events as E
 from fleetlens.operators import updates as U
-from fleetlens.session import run_dir
+from fleetlens.session import materialize, run_dir
 from fleetlens.sources import topics
 from fleetlens.sources.tables import read_table, table_path
 
@@ -91,7 +91,7 @@ def sync_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def router_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.assemble_snapshots(full_log(spark, data_dir), 5_000_000_000)
+    return U.assemble_snapshots(materialize(full_log(spark, data_dir)), 5_000_000_000)
 
 
 def state_event_relay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

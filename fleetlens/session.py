@@ -40,6 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="fleetlens-")
         spark.conf.set("spark.checkpoint.dir", path)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -51,3 +52,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where a plan reads the same intermediate several times (the update log in the
+    snapshot fold, flattened trees in diff and apply): the work runs once, the lineage
+    is cut, and a lost executor does not force a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
