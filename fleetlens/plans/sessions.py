@@ -88,3 +88,41 @@ def neighbor_dashboard(spark: SparkSession, data_dir: str, router: str = HUB_ROU
         F.count(F.lit(1)).alias("bands"))
     return latest.join(bands, ["router", "neighbor"], "left") \
         .select("router", "neighbor", "state", "ts", F.coalesce("bands", F.lit(0)).alias("bands"))
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+POLL_STATE_COUNTS_SQL = r"""
+WITH p AS (
+  SELECT router, try_cast(trim("timestamp") AS TIMESTAMPTZ) AS ts,
+         regexp_replace(session_state, '^\s+|\s+$', '', 'g') AS s
+  FROM session_polls
+  WHERE regexp_matches(trim("timestamp"), '(?i)(z|[+-]\d{2}:?\d{2})$')),
+c AS (
+  SELECT router, ts, upper(substr(s, 1, 1)) || lower(substr(s, 2)) AS st
+  FROM p WHERE ts IS NOT NULL AND s IS NOT NULL AND s <> '')
+SELECT router, ts,
+       count(*) FILTER (WHERE st = 'Established') AS established,
+       count(*) FILTER (WHERE st = 'Active') AS active,
+       count(*) FILTER (WHERE st = 'Connect') AS connect,
+       count(*) FILTER (WHERE st = 'Idle') AS idle,
+       count(*) FILTER (WHERE st = 'Opensent') AS opensent,
+       count(*) FILTER (WHERE st = 'Openconfirm') AS openconfirm,
+       count(*) FILTER (WHERE st NOT IN ('Established', 'Active', 'Connect', 'Idle', 'Opensent', 'Openconfirm'))
+         AS other
+FROM c GROUP BY router, ts
+"""
+
+STATE_LOG_LOAD_SQL = r"""
+WITH s AS (
+  SELECT file, line_no, string_split(line, '|') AS parts FROM state_log_lines),
+t AS (
+  SELECT file, line_no,
+         regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS t0,
+         regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS nb,
+         upper(regexp_replace(parts[3], '^\s+|\s+$', '', 'g')) AS st
+  FROM s WHERE len(parts) = 3)
+SELECT file, line_no, try_cast(t0 || 'Z' AS TIMESTAMPTZ) AS ts, nb AS neighbor, st AS state
+FROM t
+WHERE regexp_matches(t0, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+  AND try_cast(t0 || 'Z' AS TIMESTAMPTZ) IS NOT NULL AND nb <> '' AND st <> ''
+"""
