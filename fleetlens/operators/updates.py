@@ -33,6 +33,20 @@ def _entries() -> Column:
     return F.when(F.coalesce(F.col("sync_response"), F.lit(False)), none).otherwise(F.concat(ups, dels))
 
 
+def decode_typed_values(df: DataFrame, col: str = "val") -> DataFrame:
+    """Resolve gNMI typed values (``{"uintVal": 12}``) into ``value_type`` and text ``value``.
+
+    Integers become digits whether sent as numbers or text, booleans ``true``/``false``,
+    strings stay as sent with empty as null, JSON members stay compact in sent order.
+    Anything that is not a one-member JSON object gets a null ``value_type``.
+    """
+    m = F.from_json(F.col(col), "map<string,string>")
+    ok = F.coalesce(F.size(m) == 1, F.lit(False))
+    raw = F.element_at(F.map_values(m), 1)
+    return df.withColumn("value_type", F.when(ok, F.element_at(F.map_keys(m), 1))) \
+        .withColumn("value", F.when(ok & (raw != ""), raw))
+
+
 def flatten_notifications(notifications: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Notifications to (update log with parsed ``elem``, bad values).
 

@@ -54,3 +54,11 @@ def read_switch_inventory(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def vlan_ok(text: Column) -> Column:
     n = F.when(F.regexp_like(text, F.lit(r"^[+-]?[0-9]+$")), text.try_cast("bigint"))
     return F.coalesce(n.between(1, 4094), F.lit(False))
+
+
+def read_switch_inventory_files(spark, path: str, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """One document per file (``fmt`` json or xml) to (interface rows, unparsed documents)."""
+    docs = spark.read.text(path, wholetext=True).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"), F.lit(fmt).alias("format"),
+        F.col("value").alias("document"))
+    return read_switch_inventory(docs)
