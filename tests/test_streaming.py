@@ -95,3 +95,22 @@ def test_dedupe_on_stream(spark, tmp_path, halves):
     n = spark.table("dedupe_check").count()
     assert n == C.cpu_anomalies(topics.read_topic(spark, src, "cpu-metrics"), 0).count()
     assert spark.table("dedupe_check").select(F.countDistinct("event_id")).collect()[0][0] == n
+
+
+def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
+    from fleetlens.operators import updates as U
+    from fleetlens.plans.streams import NOTIFICATION_SCHEMA
+    notes = pd.read_parquet(f"{small_dir}/gnmi_notifications.parquet")
+    src = str(tmp_path / "src")
+    _stage(src, notes.iloc[::2], "a.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        jobs.collector_snapshot_stream(spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(src), out, ck)
+    run()
+    _stage(src, notes.iloc[1::2], "b.parquet")
+    run()
+    got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"])
+    log, _ = U.flatten_notifications(spark.read.parquet(src))
+    want = U.assemble_snapshots(log)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
