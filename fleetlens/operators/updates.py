@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import json as J
 from fleetlens.functions import paths as P
 from fleetlens.functions import time as T
+from fleetlens.functions.ordering import keyed_position
 
 LOG_COLUMNS = ["msg_id", "position", "target", "seq", "ts_ns", "ts", "op", "origin", "path",
                "value_type", "value"]
@@ -289,23 +290,32 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
     ``stream``: messages before a target's first marker form batch 0 (last timestamp,
     concatenated lists in ``seq`` order); each later message is its own batch.
     ``poll``: batching restarts at every marker. ``once``: every message is a batch.
+    The first marker of each target comes from an aggregate, and later messages are
+    numbered with a range-partitioned position, so a busy target is never sorted in a
+    single task; only batch 0 (the initial dump) is gathered into one row.
     """
+    is_marker = F.coalesce(F.col("sync_response"), F.lit(False))
     msgs = notifications.dropDuplicates(["msg_id"]).select(
-        "target", "seq", "timestamp", "sync_response",
+        "target", "seq", "timestamp", is_marker.alias("_marker"),
         F.coalesce("update", F.array().cast("array<struct<path:string,val:string>>")).alias("update"),
         F.coalesce("delete", F.array().cast("array<string>")).alias("delete"))
-    w = Window.partitionBy("target").orderBy("seq")
-    marker = F.coalesce(F.col("sync_response"), F.lit(False)).cast("int")
-    marked = msgs.withColumn("_m", F.sum(marker).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    plain = marked.where(~F.coalesce(F.col("sync_response"), F.lit(False)))
+    plain = msgs.where(~F.col("_marker"))
     if mode == "once":
-        return plain.withColumn("batch", F.row_number().over(w) - 1).select(
-            "target", F.col("batch").cast("bigint"), "timestamp", "update", "delete")
+        return keyed_position(plain, ["target"], [F.col("seq")], "batch") \
+            .select("target", (F.col("batch") - 1).cast("bigint").alias("batch"), "timestamp", "update", "delete")
     if mode == "poll":
-        groups = plain.groupBy("target", "_m")
+        markers = msgs.where(F.col("_marker")).select("target", F.col("seq").alias("_mseq"))
+        counted = plain.join(markers, "target", "left").groupBy("target", "seq", "timestamp", "update", "delete") \
+            .agg(F.count_if(F.col("_mseq") < F.col("seq")).alias("_m"))
+        groups = counted.groupBy("target", "_m")
+        first = None
     else:
-        first = plain.where(F.col("_m") == 0)
-        groups = first.groupBy("target", F.col("_m"))
+        marks = msgs.where(F.col("_marker")).groupBy("target").agg(F.min("seq").alias("_first"))
+        tagged = plain.join(marks, "target", "left")
+        before = F.col("_first").isNull() | (F.col("seq") < F.col("_first"))
+        first = tagged.where(before)
+        groups = first.withColumn("_m", F.lit(0)).groupBy("target", "_m")
+        later = tagged.where(~before).drop("_first")
     merged = groups.agg(F.sort_array(F.collect_list(F.struct("seq", "timestamp", "update", "delete"))).alias("_l"))
     merged = merged.select(
         "target", F.col("_m").cast("bigint").alias("batch"),
@@ -314,9 +324,9 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
         F.flatten(F.transform("_l", lambda x: x["delete"])).alias("delete"))
     if mode == "poll":
         return merged
-    later = plain.where(F.col("_m") > 0).withColumn(
-        "batch", F.row_number().over(Window.partitionBy("target").orderBy("seq")).cast("bigint"))
-    return merged.unionByName(later.select("target", "batch", "timestamp", "update", "delete"))
+    numbered = keyed_position(later, ["target"], [F.col("seq")], "batch")
+    return merged.unionByName(numbered.select("target", F.col("batch").cast("bigint"), "timestamp", "update",
+                                              "delete"))
 
 
 def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFrame:
