@@ -86,19 +86,25 @@ def truncated_long(text: Column) -> Column:
     return (dec).try_cast("bigint")
 
 
-def item_list(field: Column) -> Column:
-    """A list-valued member as ``array<variant>`` of JSON objects.
+def _items_from_text(field: Column) -> Column:
+    text = F.when(is_string(field), F.try_variant_get(field, "$", "string"))
+    parsed = parse_lenient(text)
+    return F.coalesce(as_array(parsed), F.when(is_object_text(text) & parsed.isNotNull(), F.array(parsed)))
+
+
+def item_list_any(field: Column) -> Column:
+    """A list-valued member as ``array<variant>``, every item kept.
 
     An array is taken as is; a string is parsed as JSON (single quotes accepted) and
-    a lone object in it becomes a one-item list; anything else gives ``[]``. Items
-    that are not objects are dropped.
+    a lone object in it becomes a one-item list; anything else gives ``[]``. The array
+    case is tried first, so the costlier type test only runs for other values.
     """
-    text = F.when(is_string(field), F.try_variant_get(field, "$", "string"))
-    parsed = parse_lenient(text)
-    from_text = F.when(as_array(parsed).isNotNull(), as_array(parsed)).when(
-        is_object_text(text) & parsed.isNotNull(), F.array(parsed))
-    items = F.coalesce(as_array(field), from_text, F.array().cast("array<variant>"))
-    return F.filter(items, is_object)
+    return F.coalesce(as_array(field), _items_from_text(field), F.array().cast("array<variant>"))
+
+
+def item_list(field: Column) -> Column:
+    """``item_list_any`` restricted to items that are JSON objects."""
+    return F.filter(item_list_any(field), is_object)
 
 
 def text_item_list(text: Column) -> Column:

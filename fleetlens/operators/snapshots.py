@@ -28,25 +28,68 @@ STATE_CODES = {"IDLE": 0, "ACTIVE": 1, "ESTABLISHED": 2}
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
+def _struct_of(names: list[str], kind: str = "string") -> str:
+    return "struct<" + ",".join(f"`{n}`:{kind}" for n in names) + ">"
+
+
+#: One cast per record or item pulls every alias at once (case-sensitive names).
+RECORD_FIELDS = ("struct<`router`:string,`router_name`:string,`ts`:variant,`timestamp`:variant,"
+                 "`interfaces`:variant,`bgp_neighbors`:variant>")
+NEIGHBOR_FIELDS = _struct_of(NEIGHBOR_ADDRESS_ALIASES + NEIGHBOR_STATE_ALIASES)
+INTERFACE_FIELDS = _struct_of(INTERFACE_NAME_ALIASES + IN_COUNTER_ALIASES + OUT_COUNTER_ALIASES)
+
+
+def _first_truthy(s: Column, names: list[str]) -> Column:
+    return F.coalesce(*[F.when(~s[n].isin(*J.FALSY_TEXTS), s[n]) for n in names])
+
+
+def _first_nonempty(s: Column, names: list[str]) -> Column:
+    return F.coalesce(*[F.when(s[n] != F.lit(""), s[n]) for n in names])
+
+
+def _object_items(items: Column, fields: str) -> Column:
+    """Items paired with their alias fields; items that are not JSON objects are dropped."""
+    pairs = F.transform(items, lambda x: F.struct(x.alias("v"), F.try_variant_get(x, "$", fields).alias("s")))
+    return F.filter(pairs, lambda p: p["s"].isNotNull())
+
+
+def with_item_fields(df: DataFrame) -> DataFrame:
+    """Add ``interfaces_s`` / ``bgp_neighbors_s``: the alias fields of each object item."""
+    return df.withColumn("interfaces_s", F.transform("interfaces_v", lambda x: F.try_variant_get(
+        x, "$", INTERFACE_FIELDS))).withColumn("bgp_neighbors_s", F.transform("bgp_neighbors_v", lambda x: F.try_variant_get(
+            x, "$", NEIGHBOR_FIELDS)))
+
+
 def decode_snapshots(records: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     """Split topic records into decoded snapshots and a bad-record output.
 
     Good rows keep the record identity and add ``router``, ``raw_ts`` (time text),
-    ``ts`` (instant, ``now`` when missing or unparseable), and the object item lists
-    ``interfaces_v`` / ``bgp_neighbors_v`` as ``array<variant>``.
+    ``parsed_ts`` (null when missing or unparseable), ``ts`` (``now`` in its place), the
+    object item lists ``interfaces_v`` / ``bgp_neighbors_v`` as ``array<variant>`` and
+    their alias fields ``interfaces_s`` / ``bgp_neighbors_s``. Each record and each item
+    is parsed once and cast once to a struct of all its aliases.
     """
-    parsed = records.withColumn("_v", J.parse_strict(F.col("value")))
-    is_good = F.col("_v").isNotNull() & J.is_object_text(F.col("value"))
-    bad = parsed.where(~F.coalesce(is_good, F.lit(False))).select(*RECORD_KEY, F.col("value").alias("raw_value"))
-    v = F.col("_v")
-    good = parsed.where(is_good).select(
+    parsed = records.withColumn("_r", F.try_variant_get(J.parse_strict(F.col("value")), "$", RECORD_FIELDS))
+    is_good = F.col("_r").isNotNull()
+    bad = parsed.where(~is_good).select(*RECORD_KEY, F.col("value").alias("raw_value"))
+    r = F.col("_r")
+    ts_v = F.when(r["ts"].isNotNull() & ~F.is_variant_null(r["ts"]), r["ts"]).otherwise(r["timestamp"])
+    step = parsed.where(is_good).select(
         *RECORD_KEY,
-        F.coalesce(J.first_nonempty_text(v, ROUTER_ALIASES), F.lit("unknown")).alias("router"),
-        T.raw_time_text(v).alias("raw_ts"),
-        T.event_time(T.raw_time_value(v)).alias("parsed_ts"),
-        J.item_list(J.member(v, "interfaces")).alias("interfaces_v"),
-        J.item_list(J.member(v, "bgp_neighbors")).alias("bgp_neighbors_v"),
-    ).withColumn("ts", F.coalesce(F.col("parsed_ts"), T.ts_literal(now)))
+        F.coalesce(_first_nonempty(r, ROUTER_ALIASES), F.lit("unknown")).alias("router"),
+        F.try_variant_get(ts_v, "$", "string").alias("raw_ts"),
+        T.event_time(ts_v).alias("parsed_ts"),
+        _object_items(J.item_list_any(r["interfaces"]), INTERFACE_FIELDS).alias("_ifs"),
+        _object_items(J.item_list_any(r["bgp_neighbors"]), NEIGHBOR_FIELDS).alias("_nbs"),
+    )
+    good = step.select(
+        *RECORD_KEY, "router", "raw_ts", "parsed_ts",
+        F.coalesce(F.col("parsed_ts"), T.ts_literal(now)).alias("ts"),
+        F.transform("_ifs", lambda p: p["v"]).alias("interfaces_v"),
+        F.transform("_nbs", lambda p: p["v"]).alias("bgp_neighbors_v"),
+        F.transform("_ifs", lambda p: p["s"]).alias("interfaces_s"),
+        F.transform("_nbs", lambda p: p["s"]).alias("bgp_neighbors_s"),
+    )
     return good, bad
 
 
@@ -63,36 +106,33 @@ def snapshot_rows(decoded: DataFrame) -> DataFrame:
 
 def event_times(records: DataFrame, now) -> DataFrame:
     """Raw time text of each snapshot record and its instant, null or ``now`` on failure."""
-    v = F.col("_v")
-    parsed = records.withColumn("_v", J.parse_strict(F.col("value"))) \
-        .where(F.col("_v").isNotNull() & J.is_object_text(F.col("value")))
-    inst = T.event_time(T.raw_time_value(v))
-    return parsed.select(*RECORD_KEY, T.raw_time_text(v).alias("raw"), inst.alias("ts_or_null"),
-                         F.coalesce(inst, T.ts_literal(now)).alias("ts_or_now"))
+    good, _ = decode_snapshots(records, now)
+    return good.select(*RECORD_KEY, F.col("raw_ts").alias("raw"), F.col("parsed_ts").alias("ts_or_null"),
+                       F.col("ts").alias("ts_or_now"))
 
 
-def neighbor_address(item: Column) -> Column:
-    return J.first_truthy_text(item, NEIGHBOR_ADDRESS_ALIASES)
+def neighbor_address(s: Column) -> Column:
+    return _first_truthy(s, NEIGHBOR_ADDRESS_ALIASES)
 
 
-def neighbor_state(item: Column) -> Column:
+def neighbor_state(s: Column) -> Column:
     """Session state of a neighbour item, stripped and upper-cased."""
-    return F.upper(J.strip_ws(J.first_truthy_text(item, NEIGHBOR_STATE_ALIASES)))
+    return F.upper(J.strip_ws(_first_truthy(s, NEIGHBOR_STATE_ALIASES)))
 
 
-def interface_name(item: Column) -> Column:
-    return J.first_nonempty_text(item, INTERFACE_NAME_ALIASES)
+def interface_name(s: Column) -> Column:
+    return _first_nonempty(s, INTERFACE_NAME_ALIASES)
 
 
-def counter(item: Column, aliases: list[str]) -> Column:
+def counter(s: Column, aliases: list[str]) -> Column:
     """A counter through its alias chain, truncated to an integer; 0 when bad or absent."""
-    return F.coalesce(J.truncated_long(J.first_truthy_text(item, aliases)), F.lit(0).cast("bigint"))
+    return F.coalesce(J.truncated_long(_first_truthy(s, aliases)), F.lit(0).cast("bigint"))
 
 
 def neighbor_series(decoded: DataFrame) -> DataFrame:
     """One row per neighbour item with its address and normalised state."""
     exploded = decoded.select(*RECORD_KEY, "router", "ts",
-                              F.posexplode("bgp_neighbors_v").alias("item", "_n"))
+                              F.posexplode("bgp_neighbors_s").alias("item", "_n"))
     return exploded.select(
         *RECORD_KEY, F.col("item").cast("int").alias("item"), "router", "ts",
         neighbor_address(F.col("_n")).alias("neighbor"),
@@ -103,7 +143,7 @@ def neighbor_series(decoded: DataFrame) -> DataFrame:
 def interface_series(decoded: DataFrame) -> DataFrame:
     """One row per named interface item with its in and out counters."""
     exploded = decoded.select(*RECORD_KEY, "router", "ts",
-                              F.posexplode("interfaces_v").alias("item", "_i"))
+                              F.posexplode("interfaces_s").alias("item", "_i"))
     return exploded.select(
         *RECORD_KEY, F.col("item").cast("int").alias("item"), "router", "ts",
         interface_name(F.col("_i")).alias("interface"),
@@ -120,15 +160,17 @@ def code_states(series: DataFrame) -> DataFrame:
 
 
 def total_in_packets(items: Column) -> Column:
-    """Exact 64-bit sum of the input counters of an interface list; 0 for an empty list."""
+    """Exact 64-bit sum of the input counters of an interface list (``interfaces_s``);
+    0 for an empty list."""
     counters = F.transform(items, lambda x: counter(x, IN_COUNTER_ALIASES))
     return F.aggregate(counters, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
 
 def neighbor_down(items: Column) -> Column:
-    """True when some neighbour's state is not ESTABLISHED; a missing state counts as down."""
+    """True when some neighbour (``bgp_neighbors_s``) is not ESTABLISHED; a missing state
+    counts as down."""
     def down(x):
-        state = F.upper(J.strip_ws(J.first_nonempty_text(x, NEIGHBOR_STATE_ALIASES)))
+        state = F.upper(J.strip_ws(_first_nonempty(x, NEIGHBOR_STATE_ALIASES)))
         return F.coalesce(state != F.lit("ESTABLISHED"), F.lit(True))
     return F.coalesce(F.exists(items, down), F.lit(False))
 
@@ -144,8 +186,8 @@ def with_measures(decoded: DataFrame) -> DataFrame:
     """Add ``total_in``, ``neighbor_down`` and ``detail`` to decoded snapshots."""
     return decoded.select(
         "*",
-        total_in_packets(F.col("interfaces_v")).alias("total_in"),
-        neighbor_down(F.col("bgp_neighbors_v")).alias("neighbor_down"),
+        total_in_packets(F.col("interfaces_s")).alias("total_in"),
+        neighbor_down(F.col("bgp_neighbors_s")).alias("neighbor_down"),
         alert_detail(F.col("raw_ts"), F.col("router"), F.col("interfaces_v"),
                      F.col("bgp_neighbors_v")).alias("detail"),
     )

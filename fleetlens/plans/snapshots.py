@@ -55,12 +55,12 @@ def coded_neighbor_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_in_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_snapshots(spark, data_dir)
-    return d.select(*S.RECORD_KEY, S.total_in_packets(F.col("interfaces_v")).alias("total_in"))
+    return d.select(*S.RECORD_KEY, S.total_in_packets(F.col("interfaces_s")).alias("total_in"))
 
 
 def neighbor_down_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_snapshots(spark, data_dir)
-    return d.select(*S.RECORD_KEY, S.neighbor_down(F.col("bgp_neighbors_v")).alias("neighbor_down"))
+    return d.select(*S.RECORD_KEY, S.neighbor_down(F.col("bgp_neighbors_s")).alias("neighbor_down"))
 
 
 def alert_detail(spark: SparkSession, data_dir: str) -> DataFrame:

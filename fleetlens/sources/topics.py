@@ -48,6 +48,9 @@ def read_topic(spark: SparkSession, source: str | None, topic: str, partitions=N
         df = df.where(F.col("partition").isin(list(partitions)))
     if starting == "latest" and not stream:
         df = df.where(F.lit(False))
+    if not stream:
+        from fleetlens.sources.tables import spread
+        df = spread(df)
     return df
 
 
