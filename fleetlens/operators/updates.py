@@ -348,8 +348,9 @@ def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFra
         "target", "path", "elem", *ORDER, F.lit("i").alias("_kind"), interface.alias("_key"),
         leaf.alias("_field"), J.truncated_long(F.col("value")).cast("string").alias("_value"))
     ent = states.unionByName(counters)
-    anc = ent.select("target", "_kind", "_key", "_field",
-                     F.explode(P.ancestor_paths(F.col("elem"))).alias("_dpath")).distinct()
+    ent_paths = ent.select("target", "_kind", "_key", "_field", "path").distinct()
+    anc = ent_paths.select("target", "_kind", "_key", "_field",
+                           F.explode(P.ancestor_paths(P.parse_path(F.col("path")))).alias("_dpath")).distinct()
     dels = log.where(F.col("op") == "delete").select("target", F.col("path").alias("_dpath"), *ORDER)
     tombs = anc.join(dels, ["target", "_dpath"]).select(
         "target", *ORDER, "_kind", "_key", "_field", F.lit(None).cast("string").alias("_value"),
@@ -365,17 +366,22 @@ def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFra
     w = Window.partitionBy(*ekey).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     carried = grid.withColumn("_c", F.last("_s", ignorenulls=True).over(w)) \
         .where(F.col("_c._alive")).select("target", "_b", "_kind", "_key", "_field", F.col("_c._value").alias("v"))
-    nbs = carried.where(F.col("_kind") == "n").groupBy("target", "_b").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_key").alias("neighbor_ip"), F.col("v").alias("state"))))
-        .alias("bgp_neighbors"))
-    ifs = carried.where(F.col("_kind") == "i").groupBy("target", "_b", "_key").agg(
+    nb_rows = carried.where(F.col("_kind") == "n").select(
+        "target", "_b", F.lit("n").alias("_kind"),
+        F.struct(F.col("_key").alias("neighbor_ip"), F.col("v").alias("state")).alias("_nb"),
+        F.lit(None).cast("struct<name:string,in_packets:bigint,out_packets:bigint>").alias("_if"))
+    if_rows = carried.where(F.col("_kind") == "i").groupBy("target", "_b", "_key").agg(
         F.coalesce(F.max(F.when(F.col("_field") == "in-octets", F.col("v").cast("bigint"))), F.lit(0))
         .cast("bigint").alias("in_packets"),
         F.coalesce(F.max(F.when(F.col("_field") == "out-octets", F.col("v").cast("bigint"))), F.lit(0))
-        .cast("bigint").alias("out_packets"))
-    ifs = ifs.groupBy("target", "_b").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("_key").alias("name"), "in_packets", "out_packets"))).alias("interfaces"))
-    out = router_buckets.join(ifs, ["target", "_b"], "left").join(nbs, ["target", "_b"], "left")
+        .cast("bigint").alias("out_packets")).select(
+        "target", "_b", F.lit("i").alias("_kind"),
+        F.lit(None).cast("struct<neighbor_ip:string,state:string>").alias("_nb"),
+        F.struct(F.col("_key").alias("name"), "in_packets", "out_packets").alias("_if"))
+    lists = nb_rows.unionByName(if_rows).groupBy("target", "_b").agg(
+        F.sort_array(F.collect_list("_if")).alias("interfaces"),
+        F.sort_array(F.collect_list("_nb")).alias("bgp_neighbors"))
+    out = router_buckets.join(lists, ["target", "_b"], "left")
     return out.select(
         F.col("target").alias("router"),
         F.timestamp_micros(F.col("_b") * F.lit(every_ns // 1000)).alias("ts"),

@@ -55,11 +55,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+    """Checkpoint ``df`` to the shared folder and continue from that copy.
 
     Used where a plan reads the same intermediate several times (the update log in the
     snapshot fold, flattened trees in diff and apply): the work runs once, the lineage
     is cut, and a lost executor does not force a recomputation from the raw tables.
+    The frame is persisted while the checkpoint is written so it is computed in a
+    single pass; the checkpoint keeps its partitioning.
     """
+    from pyspark import StorageLevel
+
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

@@ -22,6 +22,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder; scans prune columns and push filters."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
+    """Read one Parquet table of a data folder; scans prune columns and push filters.
+
+    ``spread_small`` spreads a single-split table before CPU-heavy row-local parsing.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
