@@ -48,21 +48,24 @@ def decode_typed_values(df: DataFrame, col: str = "val") -> DataFrame:
         .withColumn("value", F.when(ok & (raw != ""), raw))
 
 
-def flatten_notifications(notifications: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
+                          keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Notifications to (update log with parsed ``elem``, bad values).
 
-    Redelivered copies (same ``msg_id``) count once. Values are decoded from the
-    one-member typed JSON (``{"uintVal": 12}``); members keep their sent order.
+    Redelivered copies (same ``msg_id``) count once (``dedupe``; a stream de-duplicates
+    within its watermark beforehand). Values are decoded from the one-member typed JSON
+    (``{"uintVal": 12}``); members keep their sent order. ``keep`` names extra columns
+    carried through to the log (a stream's event-time column, for instance).
     """
-    msgs = notifications.dropDuplicates(["msg_id"])
-    e = msgs.select("msg_id", "target", "seq", F.col("timestamp").alias("ts_ns"), "prefix",
+    msgs = notifications.dropDuplicates(["msg_id"]) if dedupe else notifications
+    e = msgs.select("msg_id", "target", "seq", F.col("timestamp").alias("ts_ns"), "prefix", *keep,
                     F.explode(_entries()).alias("_e"))
     full = P.join_path(F.col("prefix"), F.col("_e.path"))
     typed = F.from_json(F.col("_e.val"), "map<string,string>")
     flat = e.select(
         "msg_id", F.col("_e.position").cast("int").alias("position"), "target", "seq", "ts_ns",
         T.ns_to_ts(F.col("ts_ns")).alias("ts"), F.col("_e.op").alias("op"),
-        full.alias("path_text"), F.col("_e.val").alias("raw_val"), typed.alias("_m"))
+        full.alias("path_text"), F.col("_e.val").alias("raw_val"), typed.alias("_m"), *keep)
     is_update = F.col("op") == "update"
     good_val = F.coalesce(F.size("_m") == 1, F.lit(False))
     bad = flat.where(is_update & ~good_val).select("msg_id", "position", F.col("raw_val").alias("val"))
@@ -75,7 +78,7 @@ def flatten_notifications(notifications: DataFrame) -> tuple[DataFrame, DataFram
         P.render_path(elem).alias("path"),
         F.when(is_update, vtype).alias("value_type"),
         F.when(is_update, F.when(raw != "", raw)).alias("value"),
-        elem.alias("elem"))
+        elem.alias("elem"), *keep)
     return log, bad
 
 
@@ -329,6 +332,28 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
                                               "delete"))
 
 
+def entity_events(log: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Each update-log row as a snapshot-state event: a neighbour state (``n``), an
+    interface counter (``i``), a delete (``d``) or any other update (``x``)."""
+    nb = P.last_key(F.col("elem"), "neighbor", "neighbor-address")
+    interface = P.last_key(F.col("elem"), "interface", "name")
+    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
+    members = F.map_filter(_object_members(F.col("value")),
+                           lambda k, v: F.regexp_like(k, F.lit(r"^([^:]+:)?session-state$")))
+    state = F.upper(F.when(leaf == "session-state", F.col("value"))
+                    .otherwise(F.try_element_at(F.map_values(members), F.lit(1))))
+    is_up = F.col("op") == "update"
+    is_state = is_up & (nb != "unknown") & state.isNotNull()
+    is_counter = is_up & leaf.isin("in-octets", "out-octets") & (interface != "unknown")
+    kind = F.when(~is_up, "d").when(is_state, "n").when(is_counter, "i").otherwise("x")
+    return log.select(
+        "target", "ts_ns", "seq", "position", "path", kind.alias("kind"),
+        F.when(is_state, nb).when(is_counter, interface).alias("key"),
+        F.when(is_state, F.lit("state")).when(is_counter, leaf).alias("field"),
+        F.when(is_state, state).when(is_counter, J.truncated_long(F.col("value")).cast("string")).alias("value"),
+        *keep)
+
+
 def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFrame:
     """Router snapshots per epoch-aligned period in which the router sent something.
 

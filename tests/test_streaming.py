@@ -98,17 +98,19 @@ def test_dedupe_on_stream(spark, tmp_path, halves):
 
 
 def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
+    """Messages arrive in receipt order (device times at most 10 minutes late), in two runs."""
     from fleetlens.operators import updates as U
     from fleetlens.plans.streams import NOTIFICATION_SCHEMA
-    notes = pd.read_parquet(f"{small_dir}/gnmi_notifications.parquet")
+    notes = pd.read_parquet(f"{small_dir}/gnmi_notifications.parquet").sort_values("msg_id")
     src = str(tmp_path / "src")
-    _stage(src, notes.iloc[::2], "a.parquet")
+    half = len(notes) // 2
+    _stage(src, notes.iloc[:half], "a.parquet")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 
     def run():
         jobs.collector_snapshot_stream(spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(src), out, ck)
     run()
-    _stage(src, notes.iloc[1::2], "b.parquet")
+    _stage(src, notes.iloc[half:], "b.parquet")
     run()
     got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"])
     log, _ = U.flatten_notifications(spark.read.parquet(src))
