@@ -215,3 +215,20 @@ def attention_report(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("router", "reason").agg(
         F.count(F.lit(1)).alias("alerts"), F.min("parsed_ts").alias("first_ts"),
         F.max("parsed_ts").alias("last_ts"))
+
+
+def typed_snapshot_alerts(snapshots: DataFrame) -> DataFrame:
+    """Alerts on typed snapshots (``router, ts, interfaces, bgp_neighbors``), such as those
+    folded from device updates: the same rules as ``bgp_alerts``, with the time rendered
+    as RFC 3339 text in the detail."""
+    total = F.coalesce(F.aggregate("interfaces", F.lit(0).cast("bigint"),
+                                   lambda acc, x: acc + F.coalesce(x["in_packets"], F.lit(0).cast("bigint"))),
+                       F.lit(0).cast("bigint"))
+    down = F.coalesce(F.exists("bgp_neighbors", lambda n: F.coalesce(
+        F.upper(J.strip_ws(n["state"])) != "ESTABLISHED", F.lit(True))), F.lit(False))
+    ts_text = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return snapshots.where(down | (total == 0)).select(
+        "router", "ts",
+        F.when(down, "neighbor_down").otherwise("zero_in_packets").alias("reason"),
+        alert_detail(ts_text, F.col("router"), F.coalesce("interfaces", F.array()),
+                     F.coalesce("bgp_neighbors", F.array())).alias("detail"))

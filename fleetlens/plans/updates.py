@@ -115,3 +115,10 @@ def structured_state_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_state_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.parse_state_messages(
         topics.read_topic(spark, table_path(data_dir, "topic_records"), "bgp-state"))
+
+
+def router_snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BGP and traffic alerts raised on the snapshots folded from device notifications: the
+    collector-to-alerts pipeline without a topic in between."""
+    from fleetlens.operators.snapshots import typed_snapshot_alerts
+    return typed_snapshot_alerts(router_snapshots(spark, data_dir))

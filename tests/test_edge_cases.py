@@ -121,3 +121,25 @@ def test_as_of_subtree_delete(spark):
         "update array<struct<path:string,val:string>>, delete array<string>, atomic boolean, sync_response boolean")
     log, _ = U.flatten_notifications(notes)
     assert {r["path"] for r in U.state_as_of(log, 30).collect()} == {"a/bc"}
+
+
+def test_sql_functions_match_typed_alerts(spark):
+    from fleetlens.functions.sql import register_sql_functions
+    from fleetlens.operators.snapshots import typed_snapshot_alerts
+    register_sql_functions(spark)
+    snaps = spark.createDataFrame(
+        [("r1", dt.datetime(2026, 3, 2), [("e1", 0, 1)], [("a", "IDLE")]),
+         ("r2", dt.datetime(2026, 3, 2), [], []),
+         ("r3", dt.datetime(2026, 3, 2), [("e1", 5, 1)], [("a", " established\t")]),
+         ("r4", dt.datetime(2026, 3, 2), [("e1", 5, 1)], [("a", None)])],
+        "router string, ts timestamp, interfaces array<struct<name:string,in_packets:bigint,out_packets:bigint>>, "
+        "bgp_neighbors array<struct<neighbor_ip:string,state:string>>")
+    got = {r["router"]: r["reason"] for r in typed_snapshot_alerts(snaps).collect()}
+    assert got == {"r1": "neighbor_down", "r2": "zero_in_packets", "r4": "neighbor_down"}
+    snaps.createOrReplaceTempView("typed_snaps")
+    sql = spark.sql("SELECT router, neighbor_down(bgp_neighbors) AS d, total_in_packets(interfaces) AS t, "
+                    "make_detail(NULL, router, interfaces, bgp_neighbors) AS j FROM typed_snaps").collect()
+    by = {r["router"]: r for r in sql}
+    assert [by[k]["d"] for k in ("r1", "r2", "r3", "r4")] == [True, False, False, True]
+    assert [by[k]["t"] for k in ("r1", "r2", "r3", "r4")] == [0, 0, 5, 5]
+    assert json.loads(by["r2"]["j"]) == {"ts": None, "router": "r2", "interfaces": [], "bgp_neighbors": []}
