@@ -26,6 +26,23 @@ def _from_kafka(reader, topic: str, partitions, starting: str, kafka_options: di
                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def _after_current_end(spark: SparkSession, stream: DataFrame, source: str, topic: str,
+                       file_pattern: str | None) -> DataFrame:
+    """Keep only records appended after now: offsets above each partition's current end.
+
+    The current ends (one row per partition, so bounded by the partition count) are read
+    once when the stream is defined and frozen, so later files do not move them.
+    """
+    reader = spark.read.schema(RECORD_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    ends = reader.parquet(source).where(F.col("topic") == topic).groupBy("partition") \
+        .agg(F.max("offset").alias("_end")).collect()
+    frozen = spark.createDataFrame([(r["partition"], r["_end"]) for r in ends], "partition int, _end bigint")
+    return stream.join(F.broadcast(frozen), "partition", "left") \
+        .where(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).drop("_end")
+
+
 def read_topic(spark: SparkSession, source: str | None, topic: str, partitions=None,
                starting: str = "earliest", stream: bool = False,
                file_pattern: str | None = None, kafka_options: dict | None = None) -> DataFrame:
@@ -40,14 +57,14 @@ def read_topic(spark: SparkSession, source: str | None, topic: str, partitions=N
     reader = reader.schema(RECORD_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if stream and starting == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
     df = reader.parquet(source)
     df = df.where(F.col("topic") == topic)
     if partitions is not None:
         df = df.where(F.col("partition").isin(list(partitions)))
     if starting == "latest" and not stream:
         df = df.where(F.lit(False))
+    if starting == "latest" and stream:
+        df = _after_current_end(spark, df, source, topic, file_pattern)
     if not stream:
         from fleetlens.sources.tables import spread
         df = spread(df)

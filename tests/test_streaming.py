@@ -116,3 +116,21 @@ def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
     log, _ = U.flatten_notifications(spark.read.parquet(src))
     want = U.assemble_snapshots(log)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_latest_sees_only_new_records(spark, tmp_path, halves):
+    src = str(tmp_path / "src")
+    _stage(src, halves[0], "a.parquet")
+    assert topics.read_topic(spark, src, "bgp-telemetry", starting="latest").count() == 0
+    stream = topics.read_topic(spark, src, "bgp-telemetry", stream=True, starting="latest")
+    q = stream.writeStream.format("memory").queryName("latest_check") \
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("latest_check").count() == 0
+    second = halves[1].copy()
+    second["offset"] = second["offset"] + 10**6
+    _stage(src, second, "b.parquet")
+    q = stream.writeStream.format("memory").queryName("latest_check2") \
+        .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("latest_check2").count() == int((second.topic == "bgp-telemetry").sum())
