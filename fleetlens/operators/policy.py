@@ -16,7 +16,7 @@ def ipv4_to_long(text: Column) -> Column:
     parts = F.split(text, r"\.")
     num = F.lit(0).cast("bigint")
     for i in range(4):
-        num = num * 256 + parts.getItem(i).cast("bigint")
+        num = num * 256 + F.try_element_at(parts, F.lit(i + 1)).cast("bigint")
     return F.when(F.coalesce(ok, F.lit(False)), num)
 
 

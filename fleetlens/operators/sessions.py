@@ -155,7 +155,7 @@ _LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 def parse_state_log(lines: DataFrame) -> DataFrame:
     """Bar-delimited ``time | neighbour | state`` lines to rows; other lines are dropped."""
     parts = F.split(F.col("line"), r"\|")
-    first, second, third = (J.strip_ws(parts.getItem(i)) for i in range(3))
+    first, second, third = (J.strip_ws(F.try_element_at(parts, F.lit(i + 1))) for i in range(3))
     out = lines.where(F.size(parts) == 3).select(
         "file", "line_no",
         F.when(F.regexp_like(first, F.lit(_LOG_TIME)), T.iso_to_ts(first)).alias("ts"),

@@ -43,8 +43,8 @@ def decode_typed_values(df: DataFrame, col: str = "val") -> DataFrame:
     """
     m = F.from_json(F.col(col), "map<string,string>")
     ok = F.coalesce(F.size(m) == 1, F.lit(False))
-    raw = F.element_at(F.map_values(m), 1)
-    return df.withColumn("value_type", F.when(ok, F.element_at(F.map_keys(m), 1))) \
+    raw = F.try_element_at(F.map_values(m), F.lit(1))
+    return df.withColumn("value_type", F.when(ok, F.try_element_at(F.map_keys(m), F.lit(1)))) \
         .withColumn("value", F.when(ok & (raw != ""), raw))
 
 
@@ -69,8 +69,8 @@ def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
     is_update = F.col("op") == "update"
     good_val = F.coalesce(F.size("_m") == 1, F.lit(False))
     bad = flat.where(is_update & ~good_val).select("msg_id", "position", F.col("raw_val").alias("val"))
-    vtype = F.element_at(F.map_keys("_m"), 1)
-    raw = F.element_at(F.map_values("_m"), 1)
+    vtype = F.try_element_at(F.map_keys("_m"), F.lit(1))
+    raw = F.try_element_at(F.map_values("_m"), F.lit(1))
     elem = P.parse_path(F.col("path_text"))
     log = flat.where(~is_update | good_val).select(
         "msg_id", "position", "target", "seq", "ts_ns", "ts", "op",
@@ -137,7 +137,7 @@ def neighbor_fields(log: DataFrame) -> DataFrame:
                 + 1).cast("int")
     base = log.where((F.col("op") == "update") & (idx > 0)).select(
         "msg_id", "position", "target", "ts", "value",
-        F.element_at(F.col("elem"), last_idx)["key"]["neighbor-address"].alias("neighbor"),
+        F.try_element_at(F.try_element_at(F.col("elem"), last_idx)["key"], F.lit("neighbor-address")).alias("neighbor"),
         F.array_join(F.transform(F.slice(F.col("elem"), last_idx + 1, 1 << 20), lambda e: e["name"]), "/")
         .alias("_field"))
     members = _object_members(F.col("value"))
@@ -162,7 +162,7 @@ def history_range(log: DataFrame, start, end) -> DataFrame:
 def _request_match(elem: Column, spark_elems: list) -> Column:
     cond = F.size(elem) >= len(spark_elems)
     for i, (name, keys) in enumerate(spark_elems):
-        e = F.element_at(elem, i + 1)
+        e = F.try_element_at(elem, F.lit(i + 1))
         cond = cond & (e["name"] == name)
         for k, v in keys.items():
             cond = cond & (F.try_element_at(e["key"], F.lit(k)) == v)
@@ -322,7 +322,7 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
     merged = groups.agg(F.sort_array(F.collect_list(F.struct("seq", "timestamp", "update", "delete"))).alias("_l"))
     merged = merged.select(
         "target", F.col("_m").cast("bigint").alias("batch"),
-        F.element_at(F.col("_l"), -1)["timestamp"].alias("timestamp"),
+        F.try_element_at(F.col("_l"), F.lit(-1))["timestamp"].alias("timestamp"),
         F.flatten(F.transform("_l", lambda x: x["update"])).alias("update"),
         F.flatten(F.transform("_l", lambda x: x["delete"])).alias("delete"))
     if mode == "poll":
