@@ -49,3 +49,15 @@ def test_inventory_files(spark, tmp_path):
     assert (r["hostname"], r["name"], r["trunked_vlan"], r["has_access_vlan"]) == ("sw-1", "Ethernet0/1",
                                                                                   ["11", "12"], False)
     assert bad.count() == 0
+
+
+def test_session_history_csv_round_trip(spark, small_dir, tmp_path):
+    from fleetlens.operators import sessions as X
+    history = X.session_history(spark.read.parquet(f"{small_dir}/session_polls.parquet"))
+    out = str(tmp_path / "history")
+    X.write_state_csv(history, out)
+    X.write_state_csv(history, out)
+    back = X.read_state_csv(spark, out)
+    want = sorted((r["ts"], r["neighbor"], r["state"]) for r in history.collect())
+    got = sorted((r["ts"], r["neighbor"], r["state"]) for r in back.collect())
+    assert got == want
