@@ -78,6 +78,7 @@ def test_vlan_rules(spark):
 
 
 def test_two_flows_one_rule(spark):
+    # Made-up flows and addresses; an IPv6 and a null source never violate.
     flows = spark.createDataFrame([(1, "10.0.0.5 ", "10.9.9.9", 1, 1), (2, "10.0.0.6", "10.9.9.9", 1, 1),
                                    (3, "fe80::1", "10.9.9.9", 1, 1), (4, None, "10.9.9.9", 1, 1)],
                                   "flow_id bigint, src string, dst string, bytes bigint, packets bigint")
@@ -104,6 +105,7 @@ def test_bands(spark):
 
 
 def test_cpu_thresholds(spark):
+    # Made-up samples, one with a deliberately non-numeric percent.
     values = [json.dumps({"host": "h", "cpu_percent": 95}), json.dumps({"host": "h", "cpu_percent": 95.7}),
               json.dumps({"host": "h", "cpu_percent": "x"}), json.dumps({"host": "h"})]
     recs = spark.createDataFrame([("cpu-metrics", 0, i, None, None, v) for i, v in enumerate(values)],

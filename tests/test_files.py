@@ -9,6 +9,7 @@ from fleetlens.sources.topics import RECORD_SCHEMA
 
 
 def test_state_log_files(spark, tmp_path):
+    # A made-up log with deliberately malformed lines.
     (tmp_path / "bgp_status.log").write_text(
         "2026-03-02 10:00:00.123456 | 10.0.0.1 | idle\n2026-03-02 10:00:01|10.0.0.2|ESTABLISHED  \n"
         "free text\n2026-03-02 10:00:0 | x | y\n\n")
@@ -19,6 +20,7 @@ def test_state_log_files(spark, tmp_path):
 
 
 def test_json_records_and_csv_round_trip(spark, tmp_path):
+    # Made-up records; "junk" and a bare array are deliberately not JSON objects.
     recs = spark.createDataFrame([("t", 0, 0, None, None, '{"a":1,"c":true}'), ("t", 0, 1, None, None, "junk"),
                                   ("t", 0, 2, None, None, "[1]")], RECORD_SCHEMA)
     good, bad = files.decode_json_records(recs, "a int, b string")

@@ -23,6 +23,7 @@ def _alerts(spark, values):
 
 
 def test_alert_rules(spark):
+    # Records made up for the test; the last one is deliberately not JSON.
     values = [
         json.dumps({"router": "r1", "timestamp": 1, "interfaces": [{"name": "e1", "in_packets": 0}],
                     "bgp_neighbors": [{"neighbor_ip": "a", "state": "IDLE"}]}),
@@ -44,6 +45,7 @@ def test_alert_rules(spark):
 
 
 def test_lenient_lists_and_counters(spark):
+    # A made-up record with alias names, a non-object item and single-quoted list text.
     values = [json.dumps({"router_name": "r2", "timestamp": "2024-01-01T00:00:03Z",
                           "interfaces": [{"in_packets": 0, "in-octets": 7, "name": "x"}, 5, {"ifname": "y", "in": "12.9"}],
                           "bgp_neighbors": "[{'ip':'a','state':'idle'}, 5]"})]
