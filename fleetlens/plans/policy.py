@@ -51,3 +51,48 @@ def neighbor_triage(spark: SparkSession, data_dir: str, states: list[str] | None
 
 def neighbor_triage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_triage(spark, data_dir)
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+_CHECKED_CTE = r"""
+WITH f AS (
+  SELECT flow_id, src, dst, bytes, packets, trim(src) AS s FROM flows),
+j AS (
+  SELECT f.*, i.intent_id, i.policy, i.src_cidr, i.dst_host
+  FROM f LEFT JOIN intents i ON f.dst = i.dst_host),
+n AS (
+  SELECT j.*,
+    CASE WHEN regexp_full_match(s, '(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])){3}')
+         THEN split_part(s, '.', 1)::BIGINT * 16777216 + split_part(s, '.', 2)::BIGINT * 65536
+              + split_part(s, '.', 3)::BIGINT * 256 + split_part(s, '.', 4)::BIGINT END AS ip,
+    split_part(src_cidr, '.', 1)::BIGINT * 16777216 + split_part(src_cidr, '.', 2)::BIGINT * 65536
+      + split_part(src_cidr, '.', 3)::BIGINT * 256 + split_part(split_part(src_cidr, '/', 1), '.', 4)::BIGINT AS net,
+    CAST(pow(2, 32 - COALESCE(TRY_CAST(NULLIF(split_part(src_cidr, '/', 2), '') AS INTEGER), 32)) AS BIGINT) AS block
+  FROM j),
+checked AS (
+  SELECT flow_id, intent_id, src, dst, policy, src_cidr, dst_host, bytes, packets,
+         COALESCE(intent_id IS NOT NULL AND ip IS NOT NULL AND ip // block = net // block, false) AS violation
+  FROM n)
+"""
+
+INTENT_COMPLIANCE_SQL = _CHECKED_CTE + """
+SELECT flow_id, intent_id, src, dst, policy, violation FROM checked
+"""
+
+FLOW_POLICY_SUMMARY_SQL = _CHECKED_CTE + """
+SELECT i.intent_id, i.policy,
+       count(c.flow_id) AS checked,
+       count(c.flow_id) FILTER (WHERE c.violation) AS violations,
+       count(DISTINCT trim(c.src)) FILTER (WHERE c.violation) AS sources,
+       COALESCE(sum(c.bytes) FILTER (WHERE c.violation), 0)::BIGINT AS bytes,
+       COALESCE(sum(c.packets) FILTER (WHERE c.violation), 0)::BIGINT AS packets
+FROM intents i LEFT JOIN checked c ON c.intent_id = i.intent_id
+GROUP BY i.intent_id, i.policy
+"""
+
+ACL_RULE_DERIVATION_SQL = _CHECKED_CTE + """
+SELECT 'deny ip ' || src_cidr || ' host ' || dst_host AS rule, list_sort(list(DISTINCT policy)) AS policies
+FROM checked
+WHERE violation AND ('deny ip ' || src_cidr || ' host ' || dst_host) NOT IN (SELECT rule FROM acl_rules)
+GROUP BY 1
+"""
