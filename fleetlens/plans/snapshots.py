@@ -111,3 +111,17 @@ def topic_publish(spark: SparkSession, data_dir: str, target: str | None = None)
     topics.write_topic(topics.to_messages(alerts, "router", ["alert_ts", "router", "reason", "detail"]),
                        path, "alerts", 3)
     return topics.read_topic(spark, path, "alerts").select("key", "value")
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+TOPIC_READ_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM topic_records WHERE topic = 'bgp-telemetry'
+"""
+
+TAIL_MESSAGES_SQL = """
+SELECT * FROM (
+  SELECT topic, "partition", "offset", "timestamp", key, value FROM topic_records
+  WHERE topic = 'bgp-telemetry'
+  ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 2000)
+ORDER BY "timestamp", "partition", "offset"
+"""
