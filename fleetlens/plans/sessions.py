@@ -126,3 +126,32 @@ FROM t
 WHERE regexp_matches(t0, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
   AND try_cast(t0 || 'Z' AS TIMESTAMPTZ) IS NOT NULL AND nb <> '' AND st <> ''
 """
+
+_ZONED_POLLS_CTE = r"""
+WITH p AS (
+  SELECT router, source, try_cast(trim("timestamp") AS TIMESTAMPTZ) AS ts, neighbor_address, session_state
+  FROM session_polls
+  WHERE regexp_matches(trim("timestamp"), '(?i)(z|[+-]\d{2}:?\d{2})$')
+    AND try_cast(trim("timestamp") AS TIMESTAMPTZ) IS NOT NULL)
+"""
+
+SESSION_HISTORY_LOAD_SQL = _ZONED_POLLS_CTE + r"""
+SELECT router, source, ts, regexp_replace(neighbor_address, '^\s+|\s+$', '', 'g') AS neighbor,
+       NULLIF(upper(regexp_replace(session_state, '\s+', '', 'g')), '') AS state
+FROM p
+"""
+
+RECENT_STATE_COUNTS_SQL = _ZONED_POLLS_CTE + r""",
+polls AS (
+  SELECT router, ts, row_number() OVER (PARTITION BY router ORDER BY ts DESC) AS r
+  FROM (SELECT DISTINCT router, ts FROM p)),
+states AS (
+  SELECT unnest(['established', 'active', 'connect', 'init', 'idle', 'openconfirm', 'opensent']) AS state),
+cnt AS (
+  SELECT router, ts, lower(regexp_replace(session_state, '^\s+|\s+$', '', 'g')) AS s, count(*) AS n
+  FROM p GROUP BY ALL)
+SELECT pl.router, (1 - pl.r)::INTEGER AS step, st.state, COALESCE(c.n, 0)::BIGINT AS n
+FROM polls pl CROSS JOIN states st
+LEFT JOIN cnt c ON c.router = pl.router AND c.ts = pl.ts AND c.s = st.state
+WHERE pl.r <= 100
+"""
