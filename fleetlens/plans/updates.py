@@ -122,3 +122,24 @@ def router_snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     collector-to-alerts pipeline without a topic in between."""
     from fleetlens.operators.snapshots import typed_snapshot_alerts
     return typed_snapshot_alerts(router_snapshots(spark, data_dir))
+
+
+# DuckDB statement of the text-event decoding, over the tables registered as views.
+TEXT_STATE_EVENTS_SQL = r"""
+WITH e AS (
+  SELECT topic, "partition", "offset", json_extract_string(value, '$.message') AS msg,
+         make_timestamp(json_extract(value, '$.timestamp')::BIGINT // 1000) AS ts
+  FROM topic_records
+  WHERE topic = 'bgp-state' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.message') = 'VARCHAR'
+    AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT'))
+SELECT topic, "partition", "offset", 'anchored' AS mode, ts,
+       regexp_extract(msg, '^BGP_NEIGHBOR:(\S+) STATE:([A-Za-z_]+)$', 1) AS neighbor,
+       upper(regexp_extract(msg, '^BGP_NEIGHBOR:(\S+) STATE:([A-Za-z_]+)$', 2)) AS state
+FROM e WHERE regexp_matches(msg, '^BGP_NEIGHBOR:(\S+) STATE:([A-Za-z_]+)$')
+UNION ALL
+SELECT topic, "partition", "offset", 'search' AS mode, ts,
+       regexp_extract(msg, 'BGP_NEIGHBOR:(\S+)\s+STATE:([A-Za-z_]+)', 1) AS neighbor,
+       upper(regexp_extract(msg, 'BGP_NEIGHBOR:(\S+)\s+STATE:([A-Za-z_]+)', 2)) AS state
+FROM e WHERE regexp_matches(msg, 'BGP_NEIGHBOR:(\S+)\s+STATE:([A-Za-z_]+)')
+"""
