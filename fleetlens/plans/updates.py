@@ -143,3 +143,26 @@ SELECT topic, "partition", "offset", 'search' AS mode, ts,
        upper(regexp_extract(msg, 'BGP_NEIGHBOR:(\S+)\s+STATE:([A-Za-z_]+)', 2)) AS state
 FROM e WHERE regexp_matches(msg, 'BGP_NEIGHBOR:(\S+)\s+STATE:([A-Za-z_]+)')
 """
+
+STRUCTURED_STATE_EVENTS_SQL = r"""
+WITH e AS (
+  SELECT topic, "partition", "offset", value FROM topic_records
+  WHERE topic = 'bgp-events' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+x AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+              THEN json_extract(value, '$.timestamp')::BIGINT END AS ts_ns,
+         json_extract_string(value, '$.path.target') AS target,
+         CASE WHEN json_type(value, '$.path.elem') = 'ARRAY'
+              THEN list_filter(CAST(json_extract(value, '$.path.elem') AS JSON[]),
+                               lambda el: json_extract_string(el, '$.name') = 'neighbor') END AS nbs,
+         json_extract_string(value, '$.value') AS inner_text
+  FROM e),
+y AS (
+  SELECT topic, "partition", "offset", ts_ns, target,
+         json_extract_string(nbs[-1], '$.key."neighbor-address"') AS neighbor,
+         CASE WHEN json_valid(inner_text) THEN json_extract_string(inner_text, '$.Value.StringVal') END AS state
+  FROM x)
+SELECT topic, "partition", "offset", ts_ns, make_timestamp(ts_ns // 1000) AS ts, target, neighbor, state
+FROM y WHERE ts_ns IS NOT NULL AND neighbor IS NOT NULL AND state IS NOT NULL
+"""
