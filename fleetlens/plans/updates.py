@@ -166,3 +166,33 @@ y AS (
 SELECT topic, "partition", "offset", ts_ns, make_timestamp(ts_ns // 1000) AS ts, target, neighbor, state
 FROM y WHERE ts_ns IS NOT NULL AND neighbor IS NOT NULL AND state IS NOT NULL
 """
+
+CANONICAL_PATHS_SQL = r"""
+WITH entries AS (
+  SELECT prefix, unnest(list_concat(COALESCE(list_transform("update", lambda u: u.path), []),
+                                    COALESCE("delete", []))) AS p
+  FROM (SELECT DISTINCT ON (msg_id) * FROM gnmi_notifications)
+  WHERE NOT COALESCE(sync_response, false)),
+texts AS (
+  SELECT DISTINCT CASE WHEN prefix IS NULL OR prefix = '' THEN regexp_replace(p, '^/+', '')
+                       ELSE regexp_replace(prefix, '/+$', '') || '/' || regexp_replace(p, '^/+', '') END AS path_text
+  FROM entries),
+elems AS (
+  SELECT path_text,
+         regexp_extract_all(regexp_replace(path_text, '^/+', ''), '[^/\[\]]+(?:\[[^\]]*\])*') AS raw
+  FROM texts),
+parsed AS (
+  SELECT path_text, list_transform(raw, lambda e, i: {
+           'name': CASE WHEN i = 1 AND instr(regexp_extract(e, '^[^\[]*'), ':') > 0
+                        THEN substr(regexp_extract(e, '^[^\[]*'), instr(regexp_extract(e, '^[^\[]*'), ':') + 1)
+                        ELSE regexp_extract(e, '^[^\[]*') END,
+           'keys': list_sort(list_transform(regexp_extract_all(e, '\[([^\]]*)\]', 1), lambda s: {
+               'k': CASE WHEN instr(s, '=') > 0 THEN substr(s, 1, instr(s, '=') - 1) ELSE s END,
+               'v': CASE WHEN instr(s, '=') > 0 THEN substr(s, instr(s, '=') + 1) ELSE '' END}))}) AS el
+  FROM elems)
+SELECT path_text,
+       CASE WHEN len(el) > 0 THEN array_to_string(list_transform(el, lambda x: x.name || array_to_string(
+           list_transform(x.keys, lambda kv: '[' || kv.k || '=' || kv.v || ']'), '')), '/') END AS path,
+       array_to_string(list_transform(el, lambda x: x.name), '/') AS path_nokeys
+FROM parsed
+"""
