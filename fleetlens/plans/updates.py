@@ -196,3 +196,85 @@ SELECT path_text,
        array_to_string(list_transform(el, lambda x: x.name), '/') AS path_nokeys
 FROM parsed
 """
+
+_UPDATE_LOG_CTE = r"""
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM gnmi_notifications),
+e AS (
+  SELECT msg_id, target, seq, "timestamp" AS ts_ns, prefix, unnest(x) AS x FROM (
+    SELECT *, CASE WHEN COALESCE(sync_response, false) THEN NULL ELSE list_concat(
+        list_transform(COALESCE("update", []), lambda u, i: {'position': i - 1, 'op': 'update',
+                                                               'path': u.path, 'val': u.val}),
+        list_transform(COALESCE("delete", []), lambda d, i: {'position': i - 1 + len(COALESCE("update", [])),
+                                                               'op': 'delete', 'path': d, 'val': NULL::VARCHAR}))
+      END AS x FROM m)),
+f AS (
+  SELECT msg_id, x.position AS position, target, seq, ts_ns, x.op AS op, x.val AS val,
+         CASE WHEN prefix IS NULL OR prefix = '' THEN regexp_replace(x.path, '^/+', '')
+              ELSE regexp_replace(prefix, '/+$', '') || '/' || regexp_replace(x.path, '^/+', '') END AS path_text
+  FROM e),
+g AS (
+  SELECT *, regexp_extract_all(regexp_replace(path_text, '^/+', ''), '[^/\[\]]+(?:\[[^\]]*\])*') AS raw,
+         CASE WHEN op = 'update' AND json_valid(val) AND json_type(val) = 'OBJECT' AND len(json_keys(val)) = 1
+              THEN json_keys(val)[1] END AS vt
+  FROM f),
+h AS (
+  SELECT *,
+    CASE WHEN instr(regexp_extract(raw[1], '^[^\[]*'), ':') > 0
+         THEN substr(regexp_extract(raw[1], '^[^\[]*'), 1, instr(regexp_extract(raw[1], '^[^\[]*'), ':') - 1) END
+      AS origin,
+    list_transform(raw, lambda e, i: (CASE WHEN i = 1 AND instr(regexp_extract(e, '^[^\[]*'), ':') > 0
+                        THEN substr(regexp_extract(e, '^[^\[]*'), instr(regexp_extract(e, '^[^\[]*'), ':') + 1)
+                        ELSE regexp_extract(e, '^[^\[]*') END) || array_to_string(list_transform(
+        list_sort(list_transform(regexp_extract_all(e, '\[([^\]]*)\]', 1), lambda s: {
+           'k': CASE WHEN instr(s, '=') > 0 THEN substr(s, 1, instr(s, '=') - 1) ELSE s END,
+           'v': CASE WHEN instr(s, '=') > 0 THEN substr(s, instr(s, '=') + 1) ELSE '' END})),
+        lambda kv: '[' || kv.k || '=' || kv.v || ']'), '')) AS rendered,
+    json_extract(val, '$."' || vt || '"') AS member
+  FROM g WHERE op = 'delete' OR vt IS NOT NULL),
+update_log AS (
+  SELECT msg_id, position::INTEGER AS position, target, seq, ts_ns, make_timestamp(ts_ns // 1000) AS ts, op, origin,
+         CASE WHEN len(rendered) > 0 THEN array_to_string(rendered, '/') END AS path,
+         vt AS value_type,
+         CASE WHEN op = 'delete' THEN NULL
+              WHEN json_type(member) = 'VARCHAR' THEN NULLIF(json_extract_string(member, '$'), '')
+              WHEN json_type(member) = 'NULL' THEN NULL
+              ELSE member::VARCHAR END AS value
+  FROM h)
+"""
+
+UPDATE_LOG_SQL = _UPDATE_LOG_CTE + """
+SELECT * FROM update_log
+"""
+
+HISTORY_RANGE_SQL = _UPDATE_LOG_CTE + """
+SELECT msg_id, position, target, ts_ns, op, path, value FROM update_log
+WHERE ts_ns >= 1772496000000000000 AND ts_ns < 1772517600000000000
+"""
+
+ON_CHANGE_UPDATES_SQL = _UPDATE_LOG_CTE + """,
+w AS (
+  SELECT *,
+    lag(op) OVER o AS prev_op,
+    count(*) FILTER (WHERE op = 'update') OVER b AS prior_updates,
+    last_value(CASE WHEN op = 'update' THEN {'v': value} END IGNORE NULLS) OVER b AS prev_update
+  FROM update_log
+  WINDOW o AS (PARTITION BY target, path ORDER BY ts_ns, seq, position),
+         b AS (PARTITION BY target, path ORDER BY ts_ns, seq, position
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT msg_id, position, target, ts_ns, op, path, value FROM w
+WHERE op = 'delete' OR prior_updates = 0 OR prev_op = 'delete' OR value IS DISTINCT FROM prev_update.v
+"""
+
+STATE_AS_OF_SQL = _UPDATE_LOG_CTE + """,
+upto AS (SELECT * FROM update_log WHERE ts_ns <= 1772712000000000000),
+latest AS (
+  SELECT target, path, arg_max({'value_type': value_type, 'value': value, 'ts_ns': ts_ns, 'seq': seq,
+                                'position': position}, {'a': ts_ns, 'b': seq, 'c': position}) AS l
+  FROM upto WHERE op = 'update' GROUP BY target, path)
+SELECT target, path, l.value_type AS value_type, l.value AS value, l.ts_ns AS ts_ns FROM latest u
+WHERE NOT EXISTS (
+  SELECT 1 FROM upto d
+  WHERE d.op = 'delete' AND d.target = u.target
+    AND (u.path = d.path OR starts_with(u.path, d.path || '/'))
+    AND {'a': d.ts_ns, 'b': d.seq, 'c': d.position} > {'a': u.l.ts_ns, 'b': u.l.seq, 'c': u.l.position})
+"""
