@@ -278,3 +278,20 @@ WHERE NOT EXISTS (
     AND (u.path = d.path OR starts_with(u.path, d.path || '/'))
     AND {'a': d.ts_ns, 'b': d.seq, 'c': d.position} > {'a': u.l.ts_ns, 'b': u.l.seq, 'c': u.l.position})
 """
+
+SYNC_COALESCE_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM gnmi_notifications),
+marks AS (SELECT target, min(seq) AS first_marker FROM m WHERE sync_response GROUP BY target),
+t AS (
+  SELECT m.target, m.seq, m."timestamp", COALESCE(m."update", []) AS upd, COALESCE(m."delete", []) AS del,
+         marks.first_marker
+  FROM m LEFT JOIN marks ON m.target = marks.target
+  WHERE NOT COALESCE(m.sync_response, false))
+SELECT target, 0::BIGINT AS batch, arg_max("timestamp", seq) AS "timestamp",
+       flatten(list(upd ORDER BY seq)) AS "update", flatten(list(del ORDER BY seq)) AS "delete"
+FROM t WHERE first_marker IS NULL OR seq < first_marker GROUP BY target
+UNION ALL
+SELECT target, row_number() OVER (PARTITION BY target ORDER BY seq)::BIGINT AS batch, "timestamp",
+       upd AS "update", del AS "delete"
+FROM t WHERE seq > first_marker
+"""

@@ -30,6 +30,8 @@ def _norm(v):
         return ("f", round(v, 6))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if v is None:
         return ("n",)
     return ("v", v)
