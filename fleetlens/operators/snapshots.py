@@ -69,12 +69,14 @@ def decode_snapshots(records: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     their alias fields ``interfaces_s`` / ``bgp_neighbors_s``. Each record and each item
     is parsed once and cast once to a struct of all its aliases.
     """
-    parsed = records.withColumn("_r", F.try_variant_get(J.parse_strict(F.col("value")), "$", RECORD_FIELDS))
-    is_good = F.col("_r").isNotNull()
-    bad = parsed.where(~is_good).select(*RECORD_KEY, F.col("value").alias("raw_value"))
+    is_good = F.coalesce(J.parse_strict(F.col("value")).isNotNull() & J.is_object_text(F.col("value")),
+                         F.lit(False))
+    bad = records.where(~is_good).select(*RECORD_KEY, F.col("value").alias("raw_value"))
+    parsed = records.where(is_good) \
+        .withColumn("_r", F.try_variant_get(J.parse_strict(F.col("value")), "$", RECORD_FIELDS))
     r = F.col("_r")
     ts_v = F.when(r["ts"].isNotNull() & ~F.is_variant_null(r["ts"]), r["ts"]).otherwise(r["timestamp"])
-    step = parsed.where(is_good).select(
+    step = parsed.select(
         *RECORD_KEY,
         F.coalesce(_first_nonempty(r, ROUTER_ALIASES), F.lit("unknown")).alias("router"),
         F.try_variant_get(ts_v, "$", "string").alias("raw_ts"),
