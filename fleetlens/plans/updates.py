@@ -295,3 +295,21 @@ SELECT target, row_number() OVER (PARTITION BY target ORDER BY seq)::BIGINT AS b
        upd AS "update", del AS "delete"
 FROM t WHERE seq > first_marker
 """
+
+SAMPLED_UPDATES_SQL = _UPDATE_LOG_CTE + """,
+leaves AS (SELECT target, path, min(ts_ns) AS first_ns FROM update_log WHERE op = 'update' GROUP BY target, path),
+events AS (
+  SELECT target, path, ts_ns, seq, position, value, true AS alive FROM update_log WHERE op = 'update'
+  UNION ALL
+  SELECT l.target, l.path, d.ts_ns, d.seq, d.position, NULL AS value, false AS alive
+  FROM leaves l JOIN update_log d
+    ON d.op = 'delete' AND d.target = l.target AND (l.path = d.path OR starts_with(l.path, d.path || '/'))),
+last_per_ns AS (
+  SELECT target, path, ts_ns, arg_max({'alive': alive, 'value': value}, {'s': seq, 'p': position}) AS st
+  FROM events GROUP BY target, path, ts_ns),
+ticks AS (SELECT unnest(range(1772409600000000000, 1773014400000000001, 3600000000000)) AS t),
+grid AS (SELECT l.target, l.path, t.t FROM leaves l JOIN ticks t ON t.t >= l.first_ns)
+SELECT make_timestamp(g.t // 1000) AS tick, g.target, g.path, e.st.value AS value
+FROM grid g ASOF JOIN last_per_ns e ON g.target = e.target AND g.path = e.path AND g.t >= e.ts_ns
+WHERE e.st.alive
+"""
