@@ -238,12 +238,13 @@ update_log AS (
          CASE WHEN op = 'delete' THEN NULL
               WHEN json_type(member) = 'VARCHAR' THEN NULLIF(json_extract_string(member, '$'), '')
               WHEN json_type(member) = 'NULL' THEN NULL
-              ELSE member::VARCHAR END AS value
+              ELSE member::VARCHAR END AS value,
+         rendered
   FROM h)
 """
 
 UPDATE_LOG_SQL = _UPDATE_LOG_CTE + """
-SELECT * FROM update_log
+SELECT msg_id, position, target, seq, ts_ns, ts, op, origin, path, value_type, value FROM update_log
 """
 
 HISTORY_RANGE_SQL = _UPDATE_LOG_CTE + """
@@ -313,3 +314,16 @@ SELECT make_timestamp(g.t // 1000) AS tick, g.target, g.path, e.st.value AS valu
 FROM grid g ASOF JOIN last_per_ns e ON g.target = e.target AND g.path = e.path AND g.t >= e.ts_ns
 WHERE e.st.alive
 """
+
+PATH_SUBSCRIPTION_FILTER_SQL = _UPDATE_LOG_CTE + r""",
+named AS (
+  SELECT *, list_transform(rendered, lambda e: regexp_extract(e, '^[^\[]*')) AS names FROM update_log)
+SELECT msg_id, position, target, ts_ns, op, path, value FROM named
+WHERE list_contains(names, 'state') AND (
+  (len(names) >= 4 AND names[1] = 'interfaces' AND names[2] = 'interface' AND names[3] = 'state'
+   AND names[4] = 'counters')
+  OR (len(names) >= 9 AND names[1] = 'network-instances' AND names[2] = 'network-instance'
+      AND contains(rendered[2], '[name=default]') AND names[3] = 'protocols' AND names[4] = 'protocol'
+      AND names[5] = 'bgp' AND names[6] = 'neighbors' AND names[7] = 'neighbor' AND names[8] = 'state'
+      AND names[9] = 'session-state'))
+"""
