@@ -327,3 +327,18 @@ WHERE list_contains(names, 'state') AND (
       AND names[5] = 'bgp' AND names[6] = 'neighbors' AND names[7] = 'neighbor' AND names[8] = 'state'
       AND names[9] = 'session-state'))
 """
+
+PATH_KEYS_SQL = _UPDATE_LOG_CTE + r""",
+named AS (
+  SELECT *, list_transform(rendered, lambda e: regexp_extract(e, '^[^\[]*')) AS names FROM update_log),
+picked AS (
+  SELECT *,
+    list_filter(rendered, lambda e: regexp_extract(e, '^[^\[]*') = 'neighbor') AS nbs,
+    list_filter(rendered, lambda e: regexp_extract(e, '^[^\[]*') = 'interface') AS ifs
+  FROM named)
+SELECT msg_id, position, target,
+       COALESCE(NULLIF(regexp_extract(nbs[-1], '\[neighbor-address=([^\]]*)\]', 1), ''), 'unknown') AS neighbor,
+       COALESCE(NULLIF(regexp_extract(ifs[-1], '\[name=([^\]]*)\]', 1), ''), 'unknown') AS interface,
+       names[-1] AS leaf
+FROM picked
+"""
