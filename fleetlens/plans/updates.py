@@ -342,3 +342,22 @@ SELECT msg_id, position, target,
        names[-1] AS leaf
 FROM picked
 """
+
+SESSION_STATE_UPDATES_SQL = _UPDATE_LOG_CTE + r""",
+named AS (
+  SELECT *, list_transform(rendered, lambda e: regexp_extract(e, '^[^\[]*')) AS names,
+         list_filter(rendered, lambda e: regexp_extract(e, '^[^\[]*') = 'neighbor') AS nbs
+  FROM update_log WHERE op = 'update'),
+keyed AS (
+  SELECT *, COALESCE(NULLIF(regexp_extract(nbs[-1], '\[neighbor-address=([^\]]*)\]', 1), ''), 'unknown') AS neighbor,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+              THEN list_filter(json_keys(value), lambda k: regexp_full_match(k, '([^:]+:)?session-state'))[1] END
+           AS member
+  FROM named),
+stated AS (
+  SELECT msg_id, position, target, ts_ns, ts, neighbor,
+         upper(CASE WHEN names[-1] = 'session-state' THEN value
+                    WHEN member IS NOT NULL THEN json_extract_string(value, '$."' || member || '"') END) AS state
+  FROM keyed WHERE neighbor <> 'unknown')
+SELECT * FROM stated WHERE state IS NOT NULL
+"""
