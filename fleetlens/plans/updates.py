@@ -361,3 +361,35 @@ stated AS (
   FROM keyed WHERE neighbor <> 'unknown')
 SELECT * FROM stated WHERE state IS NOT NULL
 """
+
+NEIGHBOR_FIELDS_SQL = _UPDATE_LOG_CTE + r""",
+named AS (
+  SELECT *, list_transform(rendered, lambda e: regexp_extract(e, '^[^\[]*')) AS names,
+         list_transform(rendered, lambda e: regexp_extract(e, '^[^\[]*') = 'neighbor'
+                                            AND contains(e, '[neighbor-address=')) AS flags
+  FROM update_log WHERE op = 'update'),
+based AS (
+  SELECT msg_id, position, target, ts, value, names, rendered,
+         len(names) - list_position(list_reverse(flags), true) + 1 AS idx
+  FROM named WHERE list_contains(flags, true)),
+fielded AS (
+  SELECT msg_id, position, target, ts, value,
+         regexp_extract(rendered[idx], '\[neighbor-address=([^\]]*)\]', 1) AS neighbor,
+         array_to_string(list_slice(names, idx + 1, len(names)), '/') AS base,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN json_keys(value) END AS ks
+  FROM based),
+plain AS (
+  SELECT msg_id, position, target, ts, neighbor, base AS field, value FROM fielded WHERE ks IS NULL),
+members AS (
+  SELECT msg_id, position, target, ts, neighbor, base, value, unnest(ks) AS k FROM fielded WHERE ks IS NOT NULL),
+expanded AS (
+  SELECT msg_id, position, target, ts, neighbor,
+         CASE WHEN base = '' THEN regexp_replace(k, '^[^:]*:', '')
+              ELSE base || '/' || regexp_replace(k, '^[^:]*:', '') END AS field,
+         CASE WHEN json_type(value, '$."' || k || '"') = 'VARCHAR' THEN json_extract_string(value, '$."' || k || '"')
+              WHEN json_type(value, '$."' || k || '"') = 'NULL' THEN NULL
+              ELSE json_extract(value, '$."' || k || '"')::VARCHAR END AS value
+  FROM members)
+SELECT * FROM (SELECT * FROM plain UNION ALL SELECT * FROM expanded)
+WHERE value IS NOT NULL AND value <> '' AND field <> ''
+"""
