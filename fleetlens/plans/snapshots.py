@@ -125,3 +125,32 @@ SELECT * FROM (
   ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 2000)
 ORDER BY "timestamp", "partition", "offset"
 """
+
+EVENT_TIME_PARSE_SQL = r"""
+WITH r AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN json_type(value, '$.ts') IS NOT NULL AND json_type(value, '$.ts') <> 'NULL' THEN '$.ts'
+              ELSE '$.timestamp' END AS p, value
+  FROM topic_records
+  WHERE topic = 'bgp-telemetry' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+v AS (
+  SELECT topic, "partition", "offset", json_type(value, p) AS kind, json_extract_string(value, p) AS raw FROM r),
+t AS (
+  SELECT topic, "partition", "offset", raw,
+         CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CASE WHEN TRY_CAST(raw AS DECIMAL(38, 9)) > 1000000000000
+                        THEN make_timestamp(CASE WHEN kind = 'DOUBLE'
+                                                 THEN floor(TRY_CAST(raw AS DECIMAL(38, 9)) / 1000)::BIGINT
+                                                 ELSE (TRY_CAST(raw AS HUGEINT) // 1000)::BIGINT END)
+                        WHEN abs(TRY_CAST(raw AS DECIMAL(38, 9))) <= 253402300799
+                        THEN make_timestamp(floor(TRY_CAST(raw AS DECIMAL(38, 9)) * 1000000)::BIGINT) END
+              WHEN kind = 'VARCHAR' AND regexp_full_match(raw, '[0-9]+')
+              THEN CASE WHEN TRY_CAST(raw AS DECIMAL(38, 0)) <= 253402300799
+                        THEN make_timestamp(TRY_CAST(raw AS BIGINT) * 1000000) END
+              WHEN kind = 'VARCHAR'
+              THEN TRY_CAST(TRY_CAST(trim(raw) AS TIMESTAMPTZ) AS TIMESTAMP) END AS ts_or_null
+  FROM v)
+SELECT topic, "partition", "offset", raw, ts_or_null,
+       COALESCE(ts_or_null, TIMESTAMP '2026-03-09 00:00:00') AS ts_or_now
+FROM t
+"""
