@@ -26,6 +26,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents as ``doc``, which orders by doc_id and tells texts of one id apart, and ``text``, UTF-8, never null.
+
+    Rows that repeat both id and text have one key and so count as one document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("doc"), text.cast("binary").alias("text"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the folder shared by the cluster and continue from the files.
 
