@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import keyed, stored, whole_groups
@@ -106,24 +106,36 @@ def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _repeated_anchors(texts: DataFrame, windows: Windows, bits: int) -> np.ndarray:
-    """A table of 2 ** ``bits`` bits in which every anchor that occurs twice or more has its bit set."""
+def _bit_table(keys: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2 ** ``bits`` bits in which the bit of every number in ``keys`` (one column) is set."""
+    key = F.col(keys.columns[0])
+    words = keys.groupBy(F.shiftright(key.bitwiseAND(F.lit((1 << bits) - 1)), 6).alias("word")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << bits - 6, np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _repeated_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [windows.anchors(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["anchor"])
 
-    spot = F.col("anchor").bitwiseAND(F.lit((1 << bits) - 1))
-    words = texts.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().filter("count > 1") \
-        .groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << bits - 6, np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
+    return texts.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor")
+
+
+def _place() -> Column:
+    """One number for where a segment stands."""
+    return F.xxhash64("doc.doc_id", "doc.hash", "start")
 
 
 def _alike(segments: DataFrame) -> DataFrame:
-    """``segments`` with the first place of their content, how often it occurs, and how many contents share the key."""
-    same = segments.groupBy("key", "digest", "count").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("copies"))
+    """``segments`` with ``first``, the place of the first with their content, how many ``copies`` it has, and
+    how many ``kinds`` of content share the key. Segments that are alone under their key are left out."""
+    least = F.min(F.struct("doc.doc_id", "doc.hash", "start"))
+    same = segments.groupBy("key", "digest", "count").agg(least.alias("least"), F.count("*").alias("copies")) \
+        .select("key", "digest", "count", "copies", F.xxhash64("least.doc_id", "least.hash", "least.start").alias("first"))
     kinds = same.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).filter(F.col("all") > 1).drop("all")
     return segments.join(same.join(kinds, "key"), ["key", "digest", "count"])
 
@@ -139,11 +151,12 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
     all tasks.
 
     ``bits`` bounds the table of repeated anchors that every task gets: 2 ** bits bits. A fuller
-    table lets more segments through to the exact grouping, and never loses one.
+    table lets more segments through to the exact grouping, and never loses one. A second such
+    table picks the contested segments in another pass over the texts, so that no text travels.
     """
     texts = keyed(docs)
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    known = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, windows, bits))
+    known = docs.sparkSession.sparkContext.broadcast(_bit_table(_repeated_anchors(texts, windows), bits))
 
     def rows(batch: pa.RecordBatch, owner: list[int], columns: list, names: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(owner, pa.int64())), *columns], ["doc", *names])
@@ -155,29 +168,40 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
             if len(owner):
                 yield rows(batch, owner, [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)], ["start", "count", "key", "digest"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The content of contested segments; those of crowded keys window by window."""
+    def read(batches: Iterator[pa.RecordBatch], asked) -> Iterator[pa.RecordBatch]:
+        """The content of segments whose spot is set in ``asked``."""
         for batch in batches:
-            owner, out = [], []
-            for i, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist(), strict=True)):
-                part = windows.part(text.as_py())
-                for w in wanted:
-                    crowded = w["kinds"] > crowd
-                    for start, count in ((s, 1) for s in range(w["start"], w["start"] + w["count"])) if crowded else [(w["start"], w["count"])]:
-                        content = part(start, start + count + windows.length - 1)
-                        whole = int.from_bytes(xxhash.xxh3_128_digest(content), signed=True) if crowded else 0
+            hashes = batch.column("doc").field("hash").to_numpy()
+            owner, starts, out = [], [], []
+            for i, text in enumerate(batch.column("text")):
+                text = text.as_py()
+                start, count, key, digest = windows.segments(text, known.value)
+                hit = _is_set(asked.value, (key ^ digest ^ start ^ hashes[i]).view(np.uint64))
+                if hit.any():
+                    part = windows.part(text)
+                    for a, n in zip(start[hit].tolist(), count[hit].tolist(), strict=True):
                         owner.append(i)
-                        out.append((start, count, whole >> 64 if crowded else w["key"], (whole & (1 << 64) - 1) - (1 << 63) if crowded else 0,
-                                    w["copies"] > 1, crowded, None if crowded else content))
-            columns = zip(*out, strict=True) if out else [()] * 7
-            types = [pa.int64()] * 4 + [pa.bool_()] * 2 + [pa.binary()]
-            yield rows(batch, owner, [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["start", "count", "key", "digest", "copied", "crowded", "content"])
+                        starts.append(a)
+                        out.append(part(a, a + n + windows.length - 1))
+            yield rows(batch, owner, [pa.array(starts, pa.int64()), pa.array(out, pa.binary())], ["start", "content"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Segments cut into single windows, with a digest of each."""
+        for batch in batches:
+            owner, out = [], []
+            for i, (start, count, content) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("start", "count", "content")), strict=True)):
+                part = windows.part(content)
+                for at in range(count):
+                    digest = xxhash.xxh3_128_digest(part(at, at + windows.length))
+                    owner.append(i)
+                    out.append((start + at, 1, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True)))
+            yield rows(batch, owner, [pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [()] * 4)], ["start", "count", "key", "digest"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "key"):
             group = group.combine_chunks()
             places = [(d["doc_id"] is not None, d["doc_id"], d["hash"], s) for d, s in zip(group["doc"].to_pylist(), group["start"].to_pylist(), strict=True)]
-            found = decide(group["content"].to_pylist(), places, group["copied"].to_pylist())
+            found = decide(group["content"].to_pylist(), places, [n > 1 for n in group["copies"].to_pylist()])
             owner = [i for i, runs in enumerate(found) for _ in runs]
             starts = [places[i][3] + a for i, runs in enumerate(found) for a, _ in runs]
             yield pa.RecordBatch.from_arrays([group["doc"].combine_chunks().take(pa.array(owner, pa.int64())), pa.array(starts, pa.int64()),
@@ -185,14 +209,19 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
 
     run = f"{doc}, start long, count long"
     segments = stored(texts.mapInArrow(cut, f"{run}, key long, digest long"), "segments")
-    judged = stored(_alike(segments), "judged")
-    again = (F.struct("doc", "start") != F.col("first")) if keep_first else F.col("copies") > 1
-    whole = judged.filter(again).select("doc", "start", "count")
-    contested = judged.filter((F.col("kinds") > 1) & (F.struct("doc", "start") == F.col("first")))
-    wanted = contested.groupBy("doc").agg(F.collect_set(F.struct("start", "count", "key", "copies", "kinds")).alias("wanted"))
-    contents = stored(texts.join(wanted, "doc").mapInArrow(read, f"{run}, key long, digest long, copied boolean, crowded boolean, content binary"), "contents")
-    few = contents.filter("not crowded").repartition("key").sortWithinPartitions("key").mapInArrow(compare, run)
-    many = _alike(contents.filter("crowded").select("doc", "start", "count", "key", "digest")).filter(again).select("doc", "start", "count")
+    again = (_place() != F.col("first")) if keep_first else F.col("copies") > 1
+    compared = (F.col("kinds") > 1) & (_place() == F.col("first"))
+    spot = F.col("key").bitwiseXOR(F.col("digest")).bitwiseXOR(F.col("start")).bitwiseXOR(F.col("doc.hash"))
+    judged = stored(_alike(segments).select("doc", "start", "count", again.alias("again"), F.when(compared, F.struct("key", "copies", "kinds", spot.alias("spot"))).alias("compared"))
+                    .filter("again or compared is not null"), "judged")
+    whole = judged.filter("again").select("doc", "start", "count")
+    contested = judged.filter("compared is not null").select("doc", "start", "count", "compared.*").dropDuplicates(["doc", "start"])
+    asked = docs.sparkSession.sparkContext.broadcast(_bit_table(contested.select("spot"), bits))
+    contents = texts.mapInArrow(lambda batches: read(batches, asked), f"{doc}, start long, content binary")
+    contents = stored(contents.join(contested.drop("spot"), ["doc", "start"]), "contents")
+    few = contents.filter(F.col("kinds") <= crowd).repartition("key").sortWithinPartitions("key").mapInArrow(compare, run)
+    alone = contents.filter(F.col("kinds") > crowd).mapInArrow(single, f"{run}, key long, digest long")
+    many = _alike(stored(alone, "single-windows")).filter(again).select("doc", "start", "count")
     return whole.union(few).union(many)
 
 

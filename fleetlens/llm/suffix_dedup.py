@@ -124,7 +124,7 @@ def drop_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     text share their result; a null doc_id comes first. Other columns are ignored; an empty table
     gives no rows. Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
-    windows = Windows(lambda text: _UNITS[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], length, length * 32 // 100, max(1, length * 16 // 100))
+    windows = Windows(lambda text: _UNITS[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
     runs = repeated_windows(docs, windows, lambda contents, places, _: earlier_windows(contents, places, length), keep_first=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
