@@ -82,8 +82,9 @@ def strip_ws(text: Column) -> Column:
 
 def truncated_long(text: Column) -> Column:
     """Numeric text to a 64-bit integer truncated toward zero; null when not numeric."""
-    dec = (text).try_cast("decimal(38,9)")
-    return (dec).try_cast("bigint")
+    # The decimal only tells numbers from other text: it would round 99.9999999999 up.
+    numeric = text.try_cast("decimal(38,9)").isNotNull()
+    return F.when(numeric, F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")))
 
 
 def _items_from_text(field: Column) -> Column:

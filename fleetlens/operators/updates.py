@@ -141,7 +141,7 @@ def neighbor_fields(log: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.slice(F.col("elem"), last_idx + 1, 1 << 20), lambda e: e["name"]), "/")
         .alias("_field"))
     members = _object_members(F.col("value"))
-    exploded = base.select("*", F.explode_outer(members).alias("_k", "_v"))
+    exploded = base.where(members.isNull() | (F.size(members) > 0)).select("*", F.explode_outer(members).alias("_k", "_v"))
     member = F.regexp_replace(F.col("_k"), r"^[^:]*:", "")
     field = F.when(F.col("_k").isNull(), F.col("_field")).when(F.col("_field") == "", member) \
         .otherwise(F.concat(F.col("_field"), F.lit("/"), member))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.switch_inventory import vlan_ok
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def validate_interfaces(rows: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def validate_interfaces(rows: DataFrame) -> DataFrame:
     speed_int = F.regexp_like(speed, F.lit(_INTEGER))
     access, trunk = mode == "access", mode == "trunk"
     checks = [
-        F.when(name.isNull() | ~F.regexp_like(name, F.lit(r"Ethernet0/[0-9]+$")), "invalid_name"),
+        F.when(name.isNull() | ~F.regexp_like(name, F.lit(r"Ethernet0/[0-9]+\z")), "invalid_name"),
         F.when(~F.length(desc).between(4, 50), "invalid_description"),
         F.when(~F.coalesce(mode.isin("access", "trunk"), F.lit(False)), "invalid_mode"),
         F.when(speed.isNull(), "missing_speed").when(~speed_int, "speed_not_integer")
