@@ -79,9 +79,9 @@ def canonical(text: Column) -> Column:
 
 
 def ancestor_paths(elem: Column) -> Column:
-    """Canonical text of every leading part of a path, itself included."""
+    """Canonical text of every leading part of a path: first the root, an empty text, last the path itself."""
     r = rendered_elements(elem)
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(r), F.lit(1))),
+    return F.transform(F.sequence(F.lit(0), F.size(r)),
                        lambda i: F.array_join(F.slice(r, 1, i), "/"))
 
 

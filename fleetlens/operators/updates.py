@@ -34,20 +34,6 @@ def _entries() -> Column:
     return F.when(F.coalesce(F.col("sync_response"), F.lit(False)), none).otherwise(F.concat(ups, dels))
 
 
-def decode_typed_values(df: DataFrame, col: str = "val") -> DataFrame:
-    """Resolve gNMI typed values (``{"uintVal": 12}``) into ``value_type`` and text ``value``.
-
-    Integers become digits whether sent as numbers or text, booleans ``true``/``false``,
-    strings stay as sent with empty as null, JSON members stay compact in sent order.
-    Anything that is not a one-member JSON object gets a null ``value_type``.
-    """
-    m = F.from_json(F.col(col), "map<string,string>")
-    ok = F.coalesce(F.size(m) == 1, F.lit(False))
-    raw = F.try_element_at(F.map_values(m), F.lit(1))
-    return df.withColumn("value_type", F.when(ok, F.try_element_at(F.map_keys(m), F.lit(1)))) \
-        .withColumn("value", F.when(ok & (raw != ""), raw))
-
-
 def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
                           keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """Notifications to (update log with parsed ``elem``, bad values).
@@ -61,7 +47,9 @@ def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
     e = msgs.select("msg_id", "target", "seq", F.col("timestamp").alias("ts_ns"), "prefix", *keep,
                     F.explode(_entries()).alias("_e"))
     full = P.join_path(F.col("prefix"), F.col("_e.path"))
-    typed = F.from_json(F.col("_e.val"), "map<string,string>")
+    # Read as a list's only item, since JSON functions ignore what follows a complete value.
+    items = F.from_json(F.concat(F.lit("["), F.col("_e.val"), F.lit("]")), "array<map<string,string>>")
+    typed = F.when((F.size(items) == 1) & F.regexp_like(F.col("_e.val"), F.lit(r"\}\s*\z")), items[0])
     flat = e.select(
         "msg_id", F.col("_e.position").cast("int").alias("position"), "target", "seq", "ts_ns",
         T.ns_to_ts(F.col("ts_ns")).alias("ts"), F.col("_e.op").alias("op"),
@@ -138,7 +126,7 @@ def neighbor_fields(log: DataFrame) -> DataFrame:
     base = log.where((F.col("op") == "update") & (idx > 0)).select(
         "msg_id", "position", "target", "ts", "value",
         F.try_element_at(F.try_element_at(F.col("elem"), last_idx)["key"], F.lit("neighbor-address")).alias("neighbor"),
-        F.array_join(F.transform(F.slice(F.col("elem"), last_idx + 1, 1 << 20), lambda e: e["name"]), "/")
+        F.array_join(F.transform(F.slice(F.col("elem"), last_idx + 1, F.size("elem")), lambda e: e["name"]), "/")
         .alias("_field"))
     members = _object_members(F.col("value"))
     exploded = base.where(members.isNull() | (F.size(members) > 0)).select("*", F.explode_outer(members).alias("_k", "_v"))
@@ -202,6 +190,11 @@ def select_paths(log: DataFrame, paths: list[str], datatype: str = "all",
     return log.where(cond).select(*VIEW_COLUMNS)
 
 
+def deleted_path() -> Column:
+    """The path that a delete names, as ``ancestor_paths`` writes it: the root is an empty text."""
+    return F.coalesce("path", F.lit(""))
+
+
 def _ordinal() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
@@ -221,7 +214,7 @@ def state_as_of(log: DataFrame, at=None) -> DataFrame:
     latest = upto.where(F.col("op") == "update").groupBy("target", "path").agg(
         F.max_by(F.struct("value_type", "value", "ts_ns", "elem", "_ord"), F.col("_ord")).alias("_l"))
     latest = latest.select("target", "path", "_l.*")
-    deletes = upto.where(F.col("op") == "delete").groupBy("target", F.col("path").alias("_dpath")) \
+    deletes = upto.where(F.col("op") == "delete").groupBy("target", deleted_path().alias("_dpath")) \
         .agg(F.max("_ord").alias("_dord"))
     anc = latest.select("target", "path", "_ord", F.explode(P.ancestor_paths(F.col("elem"))).alias("_dpath"))
     killed = anc.join(deletes, ["target", "_dpath"]).where(F.col("_dord") > F.col("_ord")) \
@@ -260,7 +253,7 @@ def sample_updates(log: DataFrame, interval_ns: int, start, end, suppress_redund
     ups = log.where(F.col("op") == "update").select("target", "path", "elem", *ORDER, "value",
                                                     F.lit(True).alias("_alive"))
     leaves = ups.select("target", "path", "elem").dropDuplicates(["target", "path"])
-    dels = log.where(F.col("op") == "delete").select("target", F.col("path").alias("_dpath"), *ORDER)
+    dels = log.where(F.col("op") == "delete").select("target", deleted_path().alias("_dpath"), *ORDER)
     anc = leaves.select("target", "path", F.explode(P.ancestor_paths(F.col("elem"))).alias("_dpath"))
     tombs = anc.join(dels, ["target", "_dpath"]).select(
         "target", "path", *ORDER, F.lit(None).cast("string").alias("value"), F.lit(False).alias("_alive"))
@@ -376,7 +369,7 @@ def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFra
     ent_paths = ent.select("target", "_kind", "_key", "_field", "path").distinct()
     anc = ent_paths.select("target", "_kind", "_key", "_field",
                            F.explode(P.ancestor_paths(P.parse_path(F.col("path")))).alias("_dpath")).distinct()
-    dels = log.where(F.col("op") == "delete").select("target", F.col("path").alias("_dpath"), *ORDER)
+    dels = log.where(F.col("op") == "delete").select("target", deleted_path().alias("_dpath"), *ORDER)
     tombs = anc.join(dels, ["target", "_dpath"]).select(
         "target", *ORDER, "_kind", "_key", "_field", F.lit(None).cast("string").alias("_value"),
         F.lit(False).alias("_alive")).distinct()

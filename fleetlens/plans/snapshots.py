@@ -108,9 +108,9 @@ def topic_publish(spark: SparkSession, data_dir: str, target: str | None = None)
     from fleetlens.session import run_dir
     path = target or f"{run_dir(spark, 'alerts-topic')}/topic"
     alerts = bgp_alerts(spark, data_dir)
-    topics.write_topic(topics.to_messages(alerts, "router", ["alert_ts", "router", "reason", "detail"]),
-                       path, "alerts", 3)
-    return topics.read_topic(spark, path, "alerts").select("key", "value")
+    messages = topics.to_messages(alerts, "router", ["alert_ts", "router", "reason", "detail"], ["partition", "offset"])
+    topics.write_topic(messages, path, "alerts", 3)
+    return topics.read_topic(spark, path, "alerts").orderBy("partition", "offset").select("key", "value")
 
 
 # DuckDB statements of the same results, over the tables registered as views.

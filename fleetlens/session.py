@@ -10,12 +10,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every fleetlens job relies on: UTC so zone-less times read as UTC,
-#: AQE so joins and skewed keys are re-planned at run time.
+#: AQE so joins and skewed keys are re-planned at run time, and JSON objects that repeat a
+#: member name are read, the last one counting.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

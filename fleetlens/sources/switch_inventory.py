@@ -27,8 +27,13 @@ def _json_rows(docs: DataFrame) -> DataFrame:
         F.coalesce(F.map_contains_key(m, F.lit("trunked-vlan")), F.lit(False)).alias("has_trunked_vlan"))
 
 
+def _xml_body() -> Column:
+    """The parsed XML document, whatever namespace prefixes its elements carry."""
+    return F.from_xml(F.regexp_replace("document", r"(</?)[^\s<>/:!?]+:", "$1"), _XML_SCHEMA)
+
+
 def _xml_rows(docs: DataFrame) -> DataFrame:
-    parsed = docs.select("doc_id", F.from_xml(F.col("document"), _XML_SCHEMA).alias("_b"))
+    parsed = docs.select("doc_id", _xml_body().alias("_b"))
     items = parsed.where(F.col("_b.switch").isNotNull()).select(
         "doc_id", F.col("_b.switch.hostname").alias("hostname"),
         F.posexplode(F.col("_b.switch.interface")).alias("position", "_i"))
@@ -46,7 +51,7 @@ def read_switch_inventory(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     json_docs, xml_docs = docs.where(is_json), docs.where(~is_json)
     rows = _json_rows(json_docs).unionByName(_xml_rows(xml_docs))
     json_bad = J.parse_strict(F.col("document")).isNull()
-    xml_bad = F.from_xml(F.col("document"), _XML_SCHEMA)["switch"].isNull()
+    xml_bad = _xml_body()["switch"].isNull()
     bad = docs.where(F.when(is_json, json_bad).otherwise(xml_bad)).select("doc_id", "format")
     return rows, bad
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.tables import spread
+
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
                  "key string, value string")
 
@@ -58,17 +60,14 @@ def read_topic(spark: SparkSession, source: str | None, topic: str, partitions=N
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     df = reader.parquet(source)
-    df = df.where(F.col("topic") == topic)
+    df = df.where(F.col("topic") == topic).select("topic", "partition", "offset", "timestamp", "key", "value")
     if partitions is not None:
         df = df.where(F.col("partition").isin(list(partitions)))
     if starting == "latest" and not stream:
         df = df.where(F.lit(False))
     if starting == "latest" and stream:
         df = _after_current_end(spark, df, source, topic, file_pattern)
-    if not stream:
-        from fleetlens.sources.tables import spread
-        df = spread(df)
-    return df
+    return df if stream else spread(df)
 
 
 def tail_messages(records: DataFrame, n: int) -> DataFrame:
@@ -80,20 +79,38 @@ def tail_messages(records: DataFrame, n: int) -> DataFrame:
     return records.orderBy(*order).limit(n).orderBy("timestamp", "partition", "offset")
 
 
-def to_messages(df: DataFrame, key_col: str | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Rows to ``key, value`` messages: the value is JSON of the columns, nulls kept."""
+def to_messages(df: DataFrame, key_col: str | None = None, columns: list[str] | None = None,
+                order: list[str] | None = None) -> DataFrame:
+    """Rows to ``key, value`` messages: the value is JSON of the columns, nulls kept.
+
+    ``order`` names columns whose order the messages shall keep; they travel in ``position``.
+    """
     cols = columns or [c for c in df.columns]
     key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+    position = [F.struct(*order).alias("position")] if order else []
     return df.select(key.alias("key"),
-                     F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("value"))
+                     F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("value"),
+                     *position)
+
+
+def _next_offset(spark: SparkSession, target: str, batch_id: int | None) -> int:
+    """The first offset that no record of a topic folder has, the batch about to be replaced aside."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    written = spark.read.schema(RECORD_SCHEMA + ", batch_id bigint").parquet(target)
+    others = written if batch_id is None else written.where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+    last = others.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def write_topic(messages: DataFrame, target: str, topic: str, partitions: int = 1,
-                kafka_options: dict | None = None) -> None:
+                kafka_options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish ``key, value`` messages to a topic (Kafka, or a Parquet topic folder).
 
-    In the folder form each write appends one set of files with record shape; records
-    of one key land in one partition (hash of the key) and keep their input order.
+    In the folder form records of one key land in one partition (hash of the key), in the
+    order of ``position`` where the messages have it, and offsets go on from those written
+    before. A stream passes its ``batch_id``: writing that batch again replaces it.
     """
     if kafka_options:
         messages.select("key", "value").write.format("kafka").options(**kafka_options) \
@@ -101,7 +118,13 @@ def write_topic(messages: DataFrame, target: str, topic: str, partitions: int =
         return
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.hash(F.col("key")), F.lit(partitions))).cast("int")
-    numbered = messages.withColumn("partition", part).withColumn("_seq", F.monotonically_increasing_id())
-    out = numbered.select(F.lit(topic).alias("topic"), "partition", F.col("_seq").alias("offset"),
-                          F.current_timestamp().alias("timestamp"), "key", "value")
-    out.write.mode("append").parquet(target)
+    placed = messages.withColumn("partition", part)
+    if "position" in messages.columns:
+        placed = placed.repartitionByRange("partition", "position").sortWithinPartitions("partition", "position")
+    offset = F.monotonically_increasing_id() + _next_offset(messages.sparkSession, target, batch_id)
+    out = placed.select(F.lit(topic).alias("topic"), "partition", offset.alias("offset"),
+                        F.current_timestamp().alias("timestamp"), "key", "value")
+    if batch_id is None:
+        out.write.mode("append").parquet(target)
+    else:
+        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

@@ -29,7 +29,7 @@ def fold_function(every_ns: int):
     """
 
     def _under(path: str, ancestor: str) -> bool:
-        return path == ancestor or path.startswith(ancestor + "/")
+        return not ancestor or path == ancestor or path.startswith(ancestor + "/")
 
     def _apply(entities: dict, e: dict) -> None:
         order = [e["ts_ns"], e["seq"], e["position"]]

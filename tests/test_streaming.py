@@ -55,7 +55,7 @@ def test_cpu_stream_restart(spark, tmp_path, halves):
 def test_alert_stream_restart(spark, tmp_path, halves):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     batch = _run_twice(spark, tmp_path, halves, "bgp-telemetry",
-                       lambda s: jobs.snapshot_alert_stream(s, out, ck, NOW, console_rows=0))
+                       lambda s: jobs.snapshot_alert_stream(s, out, ck, NOW, console=False))
     good, _ = S.decode_snapshots(batch, NOW)
     want = sorted(tuple(r) for r in S.bgp_alerts(good, NOW).collect())
     got = sorted(tuple(r) for r in sinks.read_batch_table(spark, f"{out}/alerts").collect())
