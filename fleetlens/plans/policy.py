@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import policy as Pol
 from fleetlens.operators import triage as Tr
 from fleetlens.plans.config import neighbor_status
-from fleetlens.session import run_dir
+from fleetlens.session import path_exists, run_dir
 from fleetlens.sources.tables import read_table
 
 
@@ -29,14 +29,19 @@ def flow_policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intent_self_healing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the violation list, derive new deny rules, append them to the applied-rules table."""
+    """Write the violation list, derive new deny rules, append them to the applied-rules table.
+
+    A rerun into the same ``target`` counts the rules it finds there as applied.
+    """
     base = target or run_dir(spark, "self-healing")
     checked = _checked(spark, data_dir)
     checked.where("violation").select("flow_id", "intent_id", "src", "dst", "policy", "violation") \
         .write.mode("overwrite").parquet(f"{base}/violations")
+    applied = read_table(spark, data_dir, "acl_rules").select("rule")
+    if path_exists(spark, f"{base}/applied_rules"):
+        applied = applied.union(spark.read.parquet(f"{base}/applied_rules").select("rule"))
     rules = Pol.derive_acl_rules(spark.read.parquet(f"{base}/violations").join(
-        read_table(spark, data_dir, "intents").select("intent_id", "src_cidr", "dst_host"), "intent_id"),
-        read_table(spark, data_dir, "acl_rules"))
+        read_table(spark, data_dir, "intents").select("intent_id", "src_cidr", "dst_host"), "intent_id"), applied)
     rules.write.mode("overwrite").parquet(f"{base}/new_rules")
     new_rules = spark.read.parquet(f"{base}/new_rules")
     new_rules.select("rule", F.lit("pending").alias("device"), F.current_timestamp().alias("applied_at")) \

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import snapshots as S
+from fleetlens.session import run_dir, write_output
 from fleetlens.sources import topics
 from fleetlens.sources.tables import table_path
 
@@ -28,13 +29,11 @@ def decoded_snapshots(spark: SparkSession, data_dir: str, now: str = REPORT_NOW)
     return good
 
 
-def snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.snapshot_rows(decoded_snapshots(spark, data_dir))
-
-
-def snapshot_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bad = S.decode_snapshots(telemetry_records(spark, data_dir), REPORT_NOW)
-    return bad
+def snapshot_decode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """All decoded snapshots; records that are not JSON objects go to the output ``bad_records``."""
+    good, bad = S.decode_snapshots(telemetry_records(spark, data_dir), REPORT_NOW)
+    write_output(bad, "bad_records", target)
+    return S.snapshot_rows(good)
 
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,6 @@ def latest_events(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFram
 
 def topic_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the BGP alerts as JSON messages keyed by router and read the topic back."""
-    from fleetlens.session import run_dir
     path = target or f"{run_dir(spark, 'alerts-topic')}/topic"
     alerts = bgp_alerts(spark, data_dir)
     messages = topics.to_messages(alerts, "router", ["alert_ts", "router", "reason", "detail"], ["partition", "offset"])

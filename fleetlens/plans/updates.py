@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import events as E
 from fleetlens.operators import updates as U
-from fleetlens.session import materialize, run_dir
+from fleetlens.session import materialize, run_dir, write_output
 from fleetlens.sources import topics
 from fleetlens.sources.tables import read_table, table_path
 
@@ -32,8 +32,11 @@ def full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log
 
 
-def update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.log_rows(full_log(spark, data_dir))
+def update_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The update log; values that are not one-member JSON objects go to the output ``bad_values``."""
+    log, bad = U.flatten_notifications(notifications(spark, data_dir))
+    write_output(bad, "bad_values", target)
+    return U.log_rows(log)
 
 
 def update_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

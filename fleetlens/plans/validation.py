@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import validation as V
-from fleetlens.session import run_dir
+from fleetlens.session import run_dir, write_output
 from fleetlens.sources.switch_inventory import read_switch_inventory
 from fleetlens.sources.tables import read_table
 
@@ -15,13 +15,11 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def switch_inventory_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir)
-
-
-def unparsed_switch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bad = read_switch_inventory(read_table(spark, data_dir, "switch_documents"))
-    return bad
+def switch_inventory_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """All interface entries; documents that do not parse go to the output ``unparsed_documents``."""
+    rows, bad = read_switch_inventory(read_table(spark, data_dir, "switch_documents"))
+    write_output(bad, "unparsed_documents", target)
+    return rows
 
 
 def interface_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +42,6 @@ def switch_inventory_validation(spark: SparkSession, data_dir: str, target: str
     validated = V.validate_interfaces(rows)
     validated.write.mode("overwrite").parquet(f"{base}/interface_errors")
     V.structure_violations(rows).write.mode("overwrite").parquet(f"{base}/structure_violations")
-    bad.write.mode("overwrite").parquet(f"{base}/unparsed_documents")
+    rows.unpersist()
+    write_output(bad, "unparsed_documents", base)
     return V.validation_summary(spark.read.parquet(f"{base}/interface_errors"))

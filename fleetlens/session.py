@@ -60,6 +60,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever file system the path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def write_output(df, name: str, target: str | None = None) -> None:
+    """Write a job's side output ``name`` under ``target``, or under a new folder of its own; a rerun replaces it."""
+    df.write.mode("overwrite").parquet(f"{target or run_dir(df.sparkSession, name)}/{name}")
+
+
 def materialize(df):
     """Checkpoint ``df`` to the shared folder and continue from that copy.
 

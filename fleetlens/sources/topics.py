@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import path_exists
 from fleetlens.sources.tables import spread
 
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
@@ -95,8 +96,7 @@ def to_messages(df: DataFrame, key_col: str | None = None, columns: list[str] |
 
 def _next_offset(spark: SparkSession, target: str, batch_id: int | None) -> int:
     """The first offset that no record of a topic folder has, the batch about to be replaced aside."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, target):
         return 0
     written = spark.read.schema(RECORD_SCHEMA + ", batch_id bigint").parquet(target)
     others = written if batch_id is None else written.where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))

@@ -5,7 +5,7 @@ counters, each with the ``(ts_ns, seq, position)`` of its last write and its pat
 the last finalised period, plus the entries of periods still open under the
 watermark. Each micro-batch re-emits the open periods (an upsert keyed by router and
 period), so a late update inside the watermark corrects them; periods older than the
-watermark are folded into the committed state and dropped. State per router is
+watermark are emitted a last time as ``closed``, folded into the committed state and dropped. State per router is
 therefore bounded by its entities plus the entries of one watermark window.
 """
 
@@ -16,7 +16,7 @@ import json
 import pandas as pd
 
 SNAPSHOT_SCHEMA = ("router string, bucket bigint, interfaces array<struct<name:string,in_packets:bigint,"
-                   "out_packets:bigint>>, bgp_neighbors array<struct<neighbor_ip:string,state:string>>")
+                   "out_packets:bigint>>, bgp_neighbors array<struct<neighbor_ip:string,state:string>>, closed boolean")
 STATE_SCHEMA = "committed string, pending string, final_bucket bigint"
 EVENT_COLUMNS = ["ts_ns", "seq", "position", "path", "kind", "key", "field", "value"]
 
@@ -78,8 +78,10 @@ def fold_function(every_ns: int):
                 _apply(entities, pending[i])
                 i += 1
             interfaces, neighbors = _lists(entities)
-            out.append({"router": router, "bucket": b, "interfaces": interfaces, "bgp_neighbors": neighbors})
-            if (b + 1) * every_ns <= watermark_ns:
+            closed = (b + 1) * every_ns <= watermark_ns
+            out.append({"router": router, "bucket": b, "interfaces": interfaces, "bgp_neighbors": neighbors,
+                        "closed": closed})
+            if closed:
                 committed = {k: list(v) for k, v in entities.items()}
                 final_bucket = b
         pending = [r for r in pending if final_bucket is None or r["ts_ns"] // every_ns > final_bucket]

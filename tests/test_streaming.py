@@ -107,15 +107,18 @@ def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
     _stage(src, notes.iloc[:half], "a.parquet")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 
-    def run():
-        jobs.collector_snapshot_stream(spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(src), out, ck)
+    def run(finish=False):
+        notes = spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(src)
+        jobs.collector_snapshot_stream(notes, out, ck, finish=finish)
     run()
     _stage(src, notes.iloc[half:], "b.parquet")
-    run()
-    got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"])
+    run(finish=True)
+    got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"]).drop("closed")
     log, _ = U.flatten_notifications(spark.read.parquet(src))
     want = U.assemble_snapshots(log)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+    sent = topics.read_topic(spark, f"{out}/topic", "bgp-telemetry").select(F.from_json("value", got.schema).alias("s"))
+    assert sorted(map(repr, sent.select("s.*").collect())) == sorted(map(repr, got.collect()))
 
 
 def test_latest_sees_only_new_records(spark, tmp_path, halves):
