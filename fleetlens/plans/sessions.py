@@ -74,14 +74,15 @@ def state_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_dashboard(spark: SparkSession, data_dir: str, router: str = HUB_ROUTER,
-                       newest: int = 5000) -> DataFrame:
-    """Dashboard view of one router from its own ``newest`` stored events: the latest state of
-    each neighbour and how many bands of equal state it went through, one row per neighbour."""
+                       newest: int | None = None) -> DataFrame:
+    """Dashboard view of one router from all its stored events, or its ``newest`` ones if a number
+    is given: the latest state of each neighbour and how many bands of equal state it went
+    through, one row per neighbour."""
     from pyspark.sql import functions as F
 
     from fleetlens.operators import stored as St
     own = St.stored_events(telemetry_records(spark, data_dir)).where(F.col("router") == router)
-    decoded = St.stored_as_snapshots(St.latest_events(own, newest))
+    decoded = St.stored_as_snapshots(own if newest is None else St.latest_events(own, newest))
     series = S.neighbor_series(decoded)
     latest = X.latest_neighbor_states(series)
     bands = X.state_bands(S.code_states(series)).groupBy("router", "neighbor").agg(

@@ -35,3 +35,15 @@ def test_targets_need_versions_one_and_two(spark):
 def test_a_quiet_router_keeps_its_history_on_the_dashboard(spark, small_dir):
     routers = sessions.neighbor_dashboard(spark, small_dir, newest=5000).count()
     assert routers and sessions.neighbor_dashboard(spark, small_dir, newest=20).count() > 0
+
+
+def test_the_dashboard_counts_the_bands_of_a_long_history(spark, tmp_path):
+    state = F.when(F.col("id") % 2 == 0, "IDLE").otherwise("ESTABLISHED")
+    value = F.to_json(F.struct(
+        F.lit(sessions.HUB_ROUTER).alias("router"), F.date_format(F.timestamp_seconds(F.col("id") + 1_772_000_000), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+        F.array(F.struct(F.lit("10.0.0.1").alias("neighbor_ip"), state.alias("state"))).alias("bgp_neighbors")))
+    spark.range(5200).select(F.lit("bgp-telemetry").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                             F.timestamp_seconds("id").alias("timestamp"), F.lit("k").alias("key"), value.alias("value")) \
+        .write.parquet(str(tmp_path / "topic_records.parquet"))
+    assert [r.bands for r in sessions.neighbor_dashboard(spark, str(tmp_path)).collect()] == [5200]
+    assert [r.bands for r in sessions.neighbor_dashboard(spark, str(tmp_path), newest=100).collect()] == [100]
