@@ -22,12 +22,16 @@ STRICT = {
 }
 #: Generous formats that propose further spans.
 LOOSE = {
-    "contact": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]{1,63}+){1,8}+",
+    "contact": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}+\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]{1,63}+(?:(?:\x20?\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[a-z0-9-]{1,63}+){0,7}+",
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,24}+(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,512}+(?![A-Za-z0-9+/_-])",
 }
 KINDS = [*STRICT, *LOOSE]
-_CUE = r"(?i)(?:phone|tel|call|fax|mobile|mail|contact|card|visa|account|iban|ip|address|ssn|passport)\W{0,4}$"
+_LINK = r"(?:\W{1,3}(?:no|nr|number|me|us|at|on|is)){0,2}\W{0,4}$"
+_CUES = {
+    "contact": r"(?i)(?<![a-z])(?:e-?mail|mail|contact|write|address)" + _LINK,
+    "number": r"(?i)(?<![a-z])(?:(?:tele|cell)?phone|tel|call|fax|mobile|cell|contact|card|visa|account|ssn|passport)s?" + _LINK,
+}
 _ASSIGNED = r"(?i)(?:token|key|secret|password|passwd|pwd|credential)s?\W{0,5}$"
 
 
@@ -87,21 +91,43 @@ _VALID = {
 }
 
 
+def _address(value: Column) -> Column:
+    """Whether a contact is an e-mail address once its spelled or spaced signs are the plain ones."""
+    signs = F.regexp_replace(value, r"(?i)\x20?[(\[]at[)\]]\x20?|\x20@\x20", "@")
+    return F.regexp_replace(signs, r"(?i)\x20?[(\[]dot[)\]]\x20?", ".").rlike(rf"^{_LOCAL}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\z")
+
+
+def _known_number(value: Column) -> Column:
+    """Whether a number is written like a national or international phone number, or is a card number in groups."""
+    national = value.rlike(r"^(?:\+?1[\x20.-]?)?\(?[2-9][0-9]{2}\)?[\x20./-]{1,2}[2-9][0-9]{2}[\x20.-][0-9]{4}\z")
+    abroad = value.rlike(r"^(?:\+|00)[1-9][0-9]{0,2}[\x20()./-]") & F.length(_digits(value)).between(10, 17)
+    card = value.rlike(r"^[0-9]{4}(?:[\x20./-]{1,2}[0-9]{4}){3}\z") & _luhn(_digits(value))
+    return national | abroad | card
+
+
+#: What confirms a candidate that no strict format matches.
+_EVIDENCE = {
+    "contact": lambda m: _address(m["value"]) | m["before"].rlike(_CUES["contact"]),
+    "number": lambda m: _known_number(m["value"]) | m["before"].rlike(_CUES["number"]),
+    "secret": lambda m: m["before"].rlike(_ASSIGNED),
+}
+
+
 def _features(kind: str, m: Column) -> list[Column]:
-    """Yes-or-no features of a candidate's format and context."""
+    """Yes-or-no features of a candidate's format; what confirms it is none of them, so that equal forms without a cue are found too."""
     value, digits = m["value"], F.length(_digits(m["value"]))
     return [F.lit(kind == "contact"), F.lit(kind == "number"), digits >= 10, digits >= 14, digits >= 16, value.rlike(r"[\x20()./-]"), value.rlike("^[+(]"),
-            value.rlike("[A-Z]") & value.rlike("[a-z]"), value.rlike("^[0-9A-Fa-f]+$"), value.contains("@"), m["before"].rlike(_CUE)]
+            value.rlike("[A-Z]") & value.rlike("[a-z]"), value.rlike("^[0-9A-Fa-f]+$"), value.contains("@"), value.rlike(r"^(?:19|20)[0-9]{2}[\x20./-]")]
 
 
 def _candidates(text: Column, strict: Column) -> Column:
-    """Loose matches with the code of their features and whether something besides these confirms them."""
+    """Loose matches with the code of their features, whether a strict span covers part of them, and whether there is other evidence for them."""
     def judged(kind: str):
         def judge(m: Column) -> Column:
             code = sum((F.when(feature, 1 << i).otherwise(0) for i, feature in enumerate(_features(kind, m))), F.lit(0))
             known = F.exists(strict, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
             return F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"), code.alias("code"), known.alias("known"),
-                            (known | m["before"].rlike(_ASSIGNED)).alias("confirmed"))
+                            _EVIDENCE[kind](m).alias("confirmed"))
         return judge
 
     return F.concat(*(F.coalesce(F.transform(matches(text, kind), judged(kind)), F.array()) for kind in LOOSE))
@@ -172,10 +198,12 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
 
     E-mail and IP addresses, card and phone numbers that keep the strict formats are always
     reported. Generous formats propose further, overlapping candidates: contacts, numbers and
-    secrets. A candidate's format and context give one of at most 2,048 feature codes; counts
-    per code over all texts, confirmed by a strict span or by an assignment to a secret's name,
-    train boosted trees, and a calibrated threshold selects the codes to add. An added span
-    never overlaps a strict one.
+    secrets. Evidence confirms some of them: a valid address once "(at)" and "(dot)" are signs, the
+    usual form of a phone or card number, a cue word before, or an assignment to a secret's name.
+    Confirmed contacts and numbers are added. A candidate's format gives one of at most 2,048
+    feature codes; counts per code over all texts, of those that no strict span covers, train
+    boosted trees, and a calibrated threshold selects the codes whose candidates are added
+    without evidence of their own. An added span never overlaps a strict one.
 
     Null texts count as empty and have no spans. Repeated rows and null ids are kept; other
     columns are ignored; an empty table gives no rows. Returns doc_id, n_email, n_ip, n_card,
@@ -185,9 +213,10 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     spans = stored(docs.select("doc_id", "text", _strict_spans(text).alias("strict"))
                    .select("doc_id", "strict", _candidates(text, F.col("strict")).alias("loose")), "spans")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    counts = spans.select(held.alias("held"), F.explode("loose").alias("c")).groupBy("c.code", "held").agg(F.count_if("c.confirmed").alias("yes"), F.count("*").alias("n"))
+    counts = spans.select(held.alias("held"), F.explode("loose").alias("c")).filter("not c.known").groupBy("c.code", "held").agg(F.count_if("c.confirmed").alias("yes"), F.count("*").alias("n"))
     codes = calibrated_codes([(r.code, r.held, r.yes, r.n) for r in counts.collect()], 11, precision)
-    chosen = F.filter("loose", lambda c: ~c["known"] & c["code"].isin(codes)) if codes else F.filter("loose", lambda c: F.lit(False))
+    sure = lambda c: c["confirmed"] & (c["kind"] != KINDS.index("secret"))
+    chosen = F.filter("loose", lambda c: ~c["known"] & (sure(c) | c["code"].isin(codes)))
     added = F.transform(chosen, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
     names = F.array(*map(F.lit, KINDS))
     joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")

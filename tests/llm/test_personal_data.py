@@ -49,5 +49,20 @@ def test_trees_learn_what_confirms_candidates(docs):
     assert all(got[i] == ("secret:9:41" if i % 2 else "secret:4:36") for i in range(200))
 
 
+def test_evidence_confirms_what_no_strict_format_matches(docs):
+    found = ["jo (at) example (dot) org", "Jo.B[at]mail.example[dot]org", "jo @ example.org", "(202) 555-0123", "202-555-0123", "0049 30 1234567", "4111.1111.1111.1111"]
+    rows = [(i, f"Ask {value}. then wait") for i, value in enumerate(found)] + [(20, "phone: 030 1234567"), (21, "Tel. no. 5550123456 now")]
+    rows += [(30, "meet (at) noon. Then go"), (31, "on 2024-05-06 12 of 1234567890123456 came"), (32, "recall 20240506")]
+    got = {r.doc_id: r.spans for r in find_personal_data(docs(rows)).collect()}
+    assert [got[i].split(":", 1)[1] for i in range(len(found))] == [f"4:{4 + len(value)}" for value in found]
+    assert [got[i] for i in (20, 21)] == ["number:7:18", "number:9:19"]
+    assert [got[i] for i in (30, 31, 32)] == ["", "", ""]
+
+
+def test_many_spelled_addresses_stay_found(docs):
+    got = find_personal_data(docs([(i, f"jo{i} (at) example (dot) org" if i % 2 else f"jo{i}@example.org") for i in range(400)])).collect()
+    assert all(r.spans.startswith("contact:0:" if r.doc_id % 2 else "email:0:") for r in got)
+
+
 def test_empty_table(docs):
     assert find_personal_data(docs([])).count() == 0
