@@ -24,7 +24,7 @@ STRICT = {
 LOOSE = {
     "contact": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}+\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]{1,63}+(?:(?:\x20?\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[a-z0-9-]{1,63}+){0,7}+",
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,24}+(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,512}+(?![A-Za-z0-9+/_-])",
+    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?![A-Za-z0-9+/_-])",
 }
 KINDS = [*STRICT, *LOOSE]
 _LINK = r"(?:\W{1,3}(?:no|nr|number|me|us|at|on|is)){0,2}\W{0,4}$"

@@ -64,5 +64,10 @@ def test_many_spelled_addresses_stay_found(docs):
     assert all(r.spans.startswith("contact:0:" if r.doc_id % 2 else "email:0:") for r in got)
 
 
+def test_a_secret_may_be_long(docs):
+    got = find_personal_data(docs([(i, f'key = "{hashlib.md5(str(i).encode()).hexdigest() * 20}"') for i in range(200)])).collect()
+    assert {r.spans for r in got} == {"secret:7:647"}
+
+
 def test_empty_table(docs):
     assert find_personal_data(docs([])).count() == 0
