@@ -1,14 +1,14 @@
 """Cleaning and mixing a text corpus: each stage works on all documents that the one before it kept.
 
-Documents are rows with ``doc_id``, ``text`` and ``source``; further columns pass through. A
-document without an id cannot be named a copy, so it passes the stages that drop copies and
-leaks. An empty table stays empty. The folder ``data_dir`` holds the tables ``labels`` and
+Documents are rows with ``doc_id``, ``text`` and ``source``; further columns pass through. The
+stages that drop copies and leaks tell rows apart by id and text, so an id may be null or shared
+by different texts. An empty table stays empty. The folder ``data_dir`` holds the tables ``labels`` and
 ``benchmark`` beside ``documents``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import stored, table
@@ -19,9 +19,32 @@ from fleetlens.llm.near_dedup import near_copies
 from fleetlens.llm.toxicity import drop_toxic, fit_toxicity, held_out
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _named(docs: DataFrame, rank: Column) -> DataFrame:
+    """``docs`` with an id that is never null and tells texts of one id apart; it orders by ``rank``, then by the old id."""
+    return docs.select(F.struct(rank.alias("rank"), "doc_id", _text_hash().alias("hash")).alias("doc_id"), "text")
+
+
+def _matching(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``names``, a table of ids and text hashes."""
+    return docs.join(names.toDF("named_id", "named_hash"), F.col("doc_id").eqNullSafe(F.col("named_id")) & (_text_hash() == F.col("named_hash")), how)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``dropped``, a table of ids."""
-    return docs.join(dropped.toDF("dropped_id"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """``docs`` less the rows that ``dropped`` names in its column ``doc_id``."""
+    return _matching(docs, dropped.select("doc_id.doc_id", "doc_id.hash"), "left_anti")
+
+
+def _unrepeated(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of those that repeat both id and text; only such rows are shuffled whole."""
+    repeats = stored(docs.groupBy("doc_id", _text_hash().alias("hash")).count().filter("count > 1").select("doc_id", "hash"), "repeats")
+    if repeats.isEmpty():
+        return docs
+    first = _matching(docs, repeats, "left_semi").withColumn("_text_hash", _text_hash()).dropDuplicates(["doc_id", "_text_hash"])
+    return _matching(docs, repeats, "left_anti").union(first.drop("_text_hash"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,17 +54,22 @@ def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with equal texts."""
-    return _without(docs, exact_copies(docs).filter("not kept").select("doc_id"))
+    docs = _unrepeated(docs)
+    return _without(docs, exact_copies(_named(docs, F.col("doc_id").isNotNull())).filter("not kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
-    return _without(docs, near_copies(docs, shingle=3, radius=3).filter("doc_id != component_id").select("doc_id"))
+    docs = _unrepeated(docs)
+    copies = near_copies(_named(docs, F.col("doc_id").isNull()), shingle=3, radius=3)
+    return _without(docs, copies.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct())
+    name = F.concat_ws(":", F.col("doc_id").cast("string"), _text_hash().cast("string"))
+    leaks = find_leaks(docs.select(name.alias("doc_id"), "text"), table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, name == F.col("leak"), "left_anti")
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
