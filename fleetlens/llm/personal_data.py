@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import stored, table
+from fleetlens.llm.spans import find_all
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: The strict kinds in their order. Matches start at the first letter or digit that can begin one, which
@@ -22,8 +22,8 @@ STRICT = {
 }
 #: Generous formats that propose further spans.
 LOOSE = {
-    "contact": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]{1,63}+\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]{1,63}+(?:(?:\x20?\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[a-z0-9-]{1,63}+){0,7}+",
-    "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,24}+(?![A-Za-z0-9])",
+    "contact": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[a-z0-9-]++\x20?(?:\.|\(dot\)|\[dot\])\x20?[a-z0-9-]++(?:(?:\x20?\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\])\x20?)[a-z0-9-]++)*+",
+    "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,}+(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?![A-Za-z0-9+/_-])",
 }
 KINDS = [*STRICT, *LOOSE]
@@ -39,34 +39,9 @@ _ASSIGNED = r"(?i)(?:token|key|secret|password|passwd|pwd|credential)s?\W{0,5}$"
 _HINTS = {"email": ("@",), "contact": ("@", "(at)", "[at]"), "phone": ("+",)}
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once; inside lambdas Spark would repeat it at every mention."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _running(lengths: Column, piece: int = 256) -> Column:
-    """Running sums of an array, in pieces, so that a text with very many matches stays cheap."""
-    nothing = F.array().cast("array<int>")
-
-    def sums(values: Column) -> Column:
-        return F.aggregate(values, nothing, lambda done, n: F.array_append(done, F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + n))
-
-    starts = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(piece))
-    last = lambda part: F.coalesce(F.get(part, F.size(part) - 1), F.lit(0))
-    shift = lambda pieces, ends: F.flatten(F.transform(pieces, lambda part, i: _once(F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda before: F.transform(part, lambda n: n + before))))
-    return _once(F.transform(starts, lambda at: sums(F.slice(lengths, at, piece))), lambda pieces: _once(sums(F.transform(pieces, last)), lambda ends: shift(pieces, ends)))
-
-
 def matches(text: Column, kind: str) -> Column:
-    """All matches of a format from left to right: start, end (code points), value, and what stands before."""
-    pattern = STRICT.get(kind) or LOOSE[kind]
-    seen = _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.zip_with(
-        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
-        lambda gap, value: F.struct((F.length(gap) + F.length(value)).alias("n"), value.alias("value"), F.right(gap, F.lit(24)).alias("before"))))
-    placed = _once(seen, lambda found: F.zip_with(found, _once(F.transform(found, lambda m: m["n"]), lambda n: _running(n)), lambda m, end: F.struct(
-        (end - F.length(m["value"])).alias("start"), end.alias("end"), m["value"].alias("value"), m["before"].alias("before"))))
-    possible = reduce(Column.__or__, (text.contains(hint) for hint in _HINTS.get(kind, ())), F.lit(kind not in _HINTS))
-    return F.when(possible & text.rlike(pattern), placed)
+    """All matches of a format from left to right."""
+    return find_all(text, STRICT.get(kind) or LOOSE[kind], _HINTS.get(kind, ()))
 
 
 def _digits(value: Column) -> Column:
