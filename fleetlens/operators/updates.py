@@ -101,14 +101,18 @@ def _object_members(value: Column) -> Column:
                   F.from_json(value, "map<string,string>"))
 
 
+def session_state() -> Column:
+    """The upper-cased value of a ``session-state`` leaf, or of that member of a JSON object value; else null."""
+    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
+    members = F.map_filter(_object_members(F.col("value")),
+                           lambda k, v: F.regexp_like(k, F.lit(r"^([^:]+:)?session-state\z")))
+    return F.upper(F.when(leaf == "session-state", F.col("value")).otherwise(F.try_element_at(F.map_values(members), F.lit(1))))
+
+
 def session_state_updates(log: DataFrame) -> DataFrame:
     """Session states from ``session-state`` leaves or from a member of a JSON object value."""
     neighbor = P.last_key(F.col("elem"), "neighbor", "neighbor-address")
-    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
-    members = F.map_filter(_object_members(F.col("value")),
-                           lambda k, v: F.regexp_like(k, F.lit(r"^([^:]+:)?session-state$")))
-    member_state = F.try_element_at(F.map_values(members), F.lit(1))
-    state = F.upper(F.when(leaf == "session-state", F.col("value")).otherwise(member_state))
+    state = session_state()
     rows = log.where((F.col("op") == "update") & (neighbor != "unknown")).select(
         "msg_id", "position", "target", "seq", "ts_ns", "ts", neighbor.alias("neighbor"), state.alias("state"),
         "path", "elem")
@@ -323,87 +327,3 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
     numbered = keyed_position(later, ["target"], [F.col("seq")], "batch")
     return merged.unionByName(numbered.select("target", F.col("batch").cast("bigint"), "timestamp", "update",
                                               "delete"))
-
-
-def entity_events(log: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Each update-log row as a snapshot-state event: a neighbour state (``n``), an
-    interface counter (``i``), a delete (``d``) or any other update (``x``)."""
-    nb = P.last_key(F.col("elem"), "neighbor", "neighbor-address")
-    interface = P.last_key(F.col("elem"), "interface", "name")
-    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
-    members = F.map_filter(_object_members(F.col("value")),
-                           lambda k, v: F.regexp_like(k, F.lit(r"^([^:]+:)?session-state$")))
-    state = F.upper(F.when(leaf == "session-state", F.col("value"))
-                    .otherwise(F.try_element_at(F.map_values(members), F.lit(1))))
-    is_up = F.col("op") == "update"
-    is_state = is_up & (nb != "unknown") & state.isNotNull()
-    is_counter = is_up & leaf.isin("in-octets", "out-octets") & (interface != "unknown")
-    kind = F.when(~is_up, "d").when(is_state, "n").when(is_counter, "i").otherwise("x")
-    return log.select(
-        "target", "ts_ns", "seq", "position", "path", kind.alias("kind"),
-        F.when(is_state, nb).when(is_counter, interface).alias("key"),
-        F.when(is_state, F.lit("state")).when(is_counter, leaf).alias("field"),
-        F.when(is_state, state).when(is_counter, J.truncated_long(F.col("value")).cast("string")).alias("value"),
-        *keep)
-
-
-def assemble_snapshots(log: DataFrame, every_ns: int = 5_000_000_000) -> DataFrame:
-    """Router snapshots per epoch-aligned period in which the router sent something.
-
-    State per router: each neighbour's session state and each interface's in and out
-    octet counters, last by ``(ts_ns, seq, position)``; a delete removes the entities at
-    or under its path. Entity states are reduced to one row per period, then carried
-    forward to every later period of the router by a window, never a per-router loop.
-    """
-    bucket = T.floor_div(F.col("ts_ns"), every_ns)
-    states = session_state_updates(log).select(
-        "target", "path", "elem", *ORDER, F.lit("n").alias("_kind"), F.col("neighbor").alias("_key"),
-        F.lit("state").alias("_field"), F.col("state").alias("_value"))
-    interface = P.last_key(F.col("elem"), "interface", "name")
-    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
-    counters = log.where((F.col("op") == "update") & leaf.isin("in-octets", "out-octets")
-                         & (interface != "unknown")).select(
-        "target", "path", "elem", *ORDER, F.lit("i").alias("_kind"), interface.alias("_key"),
-        leaf.alias("_field"), J.truncated_long(F.col("value")).cast("string").alias("_value"))
-    ent = states.unionByName(counters)
-    ent_paths = ent.select("target", "_kind", "_key", "_field", "path").distinct()
-    anc = ent_paths.select("target", "_kind", "_key", "_field",
-                           F.explode(P.ancestor_paths(P.parse_path(F.col("path")))).alias("_dpath")).distinct()
-    dels = log.where(F.col("op") == "delete").select("target", deleted_path().alias("_dpath"), *ORDER)
-    tombs = anc.join(dels, ["target", "_dpath"]).select(
-        "target", *ORDER, "_kind", "_key", "_field", F.lit(None).cast("string").alias("_value"),
-        F.lit(False).alias("_alive")).distinct()
-    events = ent.select("target", *ORDER, "_kind", "_key", "_field", "_value", F.lit(True).alias("_alive")) \
-        .unionByName(tombs)
-    ekey = ["target", "_kind", "_key", "_field"]
-    per_bucket = events.withColumn("_b", bucket).groupBy(*ekey, "_b").agg(
-        F.max_by(F.struct("_alive", "_value"), F.struct(*[F.col(c) for c in ORDER])).alias("_s"))
-    router_buckets = log.select("target", bucket.alias("_b")).distinct()
-    entities = per_bucket.select(*ekey).distinct()
-    grid = router_buckets.join(entities, "target").join(per_bucket, [*ekey, "_b"], "left")
-    w = Window.partitionBy(*ekey).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    carried = grid.withColumn("_c", F.last("_s", ignorenulls=True).over(w)) \
-        .where(F.col("_c._alive")).select("target", "_b", "_kind", "_key", "_field", F.col("_c._value").alias("v"))
-    nb_rows = carried.where(F.col("_kind") == "n").select(
-        "target", "_b", F.lit("n").alias("_kind"),
-        F.struct(F.col("_key").alias("neighbor_ip"), F.col("v").alias("state")).alias("_nb"),
-        F.lit(None).cast("struct<name:string,in_packets:bigint,out_packets:bigint>").alias("_if"))
-    if_rows = carried.where(F.col("_kind") == "i").groupBy("target", "_b", "_key").agg(
-        F.coalesce(F.max(F.when(F.col("_field") == "in-octets", F.col("v").cast("bigint"))), F.lit(0))
-        .cast("bigint").alias("in_packets"),
-        F.coalesce(F.max(F.when(F.col("_field") == "out-octets", F.col("v").cast("bigint"))), F.lit(0))
-        .cast("bigint").alias("out_packets")).select(
-        "target", "_b", F.lit("i").alias("_kind"),
-        F.lit(None).cast("struct<neighbor_ip:string,state:string>").alias("_nb"),
-        F.struct(F.col("_key").alias("name"), "in_packets", "out_packets").alias("_if"))
-    lists = nb_rows.unionByName(if_rows).groupBy("target", "_b").agg(
-        F.sort_array(F.collect_list("_if")).alias("interfaces"),
-        F.sort_array(F.collect_list("_nb")).alias("bgp_neighbors"))
-    out = router_buckets.join(lists, ["target", "_b"], "left")
-    return out.select(
-        F.col("target").alias("router"),
-        F.timestamp_micros(F.col("_b") * F.lit(every_ns // 1000)).alias("ts"),
-        F.coalesce("interfaces", F.array().cast(
-            "array<struct<name:string,in_packets:bigint,out_packets:bigint>>")).alias("interfaces"),
-        F.coalesce("bgp_neighbors", F.array().cast(
-            "array<struct<neighbor_ip:string,state:string>>")).alias("bgp_neighbors"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import events as E
+from fleetlens.operators import router_state as R
 from fleetlens.operators import updates as U
-from fleetlens.session import materialize, run_dir, write_output
+from fleetlens.session import run_dir, write_output
 from fleetlens.sources import topics
 from fleetlens.sources.tables import read_table, table_path
 
@@ -94,7 +95,7 @@ def sync_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def router_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.assemble_snapshots(materialize(full_log(spark, data_dir)), 5_000_000_000)
+    return R.assemble_snapshots(full_log(spark, data_dir), 5_000_000_000)
 
 
 def state_event_relay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -95,13 +95,21 @@ def to_messages(df: DataFrame, key_col: str | None = None, columns: list[str] |
 
 
 def _next_offset(spark: SparkSession, target: str, batch_id: int | None) -> int:
-    """The first offset that no record of a topic folder has, the batch about to be replaced aside."""
+    """The offset from which a topic folder goes on.
+
+    A stream's batch goes on from the newest batch before it that has records; nothing older is
+    read. Other writes go on from everything written.
+    """
     if not path_exists(spark, target):
         return 0
-    written = spark.read.schema(RECORD_SCHEMA + ", batch_id bigint").parquet(target)
-    others = written if batch_id is None else written.where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
-    last = others.agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
+    earlier = [target] if batch_id is None or batch_id < 0 else (f"{target}/batch_id={i}" for i in range(batch_id - 1, -1, -1))
+    for folder in earlier:
+        if path_exists(spark, folder):
+            written = spark.read.schema(RECORD_SCHEMA + ", batch_id bigint").parquet(folder)
+            last = written.where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)) | (F.lit(folder) != target)).agg(F.max("offset")).first()[0]
+            if last is not None:
+                return last + 1
+    return 0
 
 
 def write_topic(messages: DataFrame, target: str, topic: str, partitions: int = 1,

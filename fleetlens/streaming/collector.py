@@ -1,97 +1,71 @@
-"""Keyed-state snapshot collector: per-router state folded across micro-batches.
+"""The snapshot collector's state between micro-batches, kept as tables beside its output.
 
-State per router holds the committed entity values (neighbour states, interface
-counters, each with the ``(ts_ns, seq, position)`` of its last write and its path) up to
-the last finalised period, plus the entries of periods still open under the
-watermark. Each micro-batch re-emits the open periods (an upsert keyed by router and
-period), so a late update inside the watermark corrects them; periods older than the
-watermark are emitted a last time as ``closed``, folded into the committed state and dropped. State per router is
-therefore bounded by its entities plus the entries of one watermark window.
+``events`` holds each batch's entity events; those of periods that late messages can still
+change are read again by later batches. ``entities`` holds the last state of each entity at the
+end of the last closed period; a batch writes only the entities that changed. ``progress`` says
+what the next batch needs. A batch reads only what earlier batches wrote and replaces what an
+earlier attempt at itself wrote, so a retry or a restart gives the same result. The fold itself is
+the one of the batch job.
 """
 
 from __future__ import annotations
 
-import json
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import pandas as pd
+from fleetlens.functions import time as T
+from fleetlens.operators import router_state as R
+from fleetlens.session import materialize
+from fleetlens.streaming import sinks
 
-SNAPSHOT_SCHEMA = ("router string, bucket bigint, interfaces array<struct<name:string,in_packets:bigint,"
-                   "out_packets:bigint>>, bgp_neighbors array<struct<neighbor_ip:string,state:string>>, closed boolean")
-STATE_SCHEMA = "committed string, pending string, final_bucket bigint"
-EVENT_COLUMNS = ["ts_ns", "seq", "position", "path", "kind", "key", "field", "value"]
+EVENT_SCHEMA = ("target string, kind string, key string, field string, period bigint, alive boolean, state string, "
+                "count bigint, path string, ts_ns bigint, seq bigint, position int")
+PROGRESS_SCHEMA = "newest_ns bigint, open_from bigint, events_from bigint, entities_from bigint"
+#: All entities are written again after so many batches, so that a restart reads no more than these.
+COMPACT_EVERY = 100
 
 
-def fold_function(every_ns: int):
-    """The ``applyInPandasWithState`` function folding one router's events.
+def _written(spark: SparkSession, table: str, schema: str, first: int, last: int) -> DataFrame:
+    """The rows that the batches ``first`` to ``last`` wrote; no other folder is looked at."""
+    folders = [f"{table}/batch_id={i}" for i in range(first, last + 1)]
+    return spark.read.schema(schema + ", batch_id bigint").option("basePath", table).parquet(*folders)
 
-    Its helpers are nested so the function ships to Python workers whole, without
-    workers having to import this package.
-    """
 
-    def _under(path: str, ancestor: str) -> bool:
-        return not ancestor or path == ancestor or path.startswith(ancestor + "/")
+def fold_batch(events: DataFrame, batch_id: int, out: str, every_ns: int, lateness: str) -> DataFrame:
+    """Write and return the snapshots that a micro-batch of entity events changes or closes.
 
-    def _apply(entities: dict, e: dict) -> None:
-        order = [e["ts_ns"], e["seq"], e["position"]]
-        if e["kind"] == "d":
-            for k in [k for k, v in entities.items() if _under(v[2], e["path"]) and v[0] < order]:
-                del entities[k]
-        elif e["kind"] in ("n", "i"):
-            k = f'{e["kind"]}\x1f{e["key"]}\x1f{e["field"]}'
-            if k not in entities or entities[k][0] <= order:
-                entities[k] = [order, e["value"], e["path"]]
+    A period is closed once it ends ``lateness`` before the newest event; later messages for it are dropped.
+    """
+    spark = events.sparkSession
+    newest_ns, open_from, events_from, entities_from = None, None, 0, 0
+    if batch_id > 0:
+        newest_ns, open_from, events_from, entities_from = _written(spark, f"{out}/progress", PROGRESS_SCHEMA, batch_id - 1, batch_id - 1).first()[:4]
+    sinks.write_batch_table(events, f"{out}/events", batch_id)
+    recent = _written(spark, f"{out}/events", EVENT_SCHEMA, events_from, batch_id).where(F.col("period") >= F.lit(open_from) if open_from is not None else F.lit(True))
+    known = None
+    if batch_id > entities_from and open_from is not None:
+        latest = F.max_by(F.struct(*R.VALUES, "path", *R.ORDER), F.col("batch_id"))
+        known = _written(spark, f"{out}/entities", EVENT_SCHEMA, entities_from, batch_id - 1).groupBy(*R.ENTITY).agg(latest.alias("_s")) \
+            .select(*R.ENTITY, F.lit(open_from - 1).alias("period"), "_s.*").where("alive")
+    changes = materialize(R.entity_changes(recent, known))
 
-    def _lists(entities: dict):
-        nbs, ifs = [], {}
-        for k, (_, value, _) in entities.items():
-            kind, key, field = k.split("\x1f")
-            if kind == "n":
-                nbs.append({"neighbor_ip": key, "state": value})
-            else:
-                slot = ifs.setdefault(key, {"name": key, "in_packets": 0, "out_packets": 0})
-                slot["in_packets" if field == "in-octets" else "out_packets"] = int(value) if value is not None else 0
-        return [ifs[n] for n in sorted(ifs)], sorted(nbs, key=lambda x: (x["neighbor_ip"], x["state"] or ""))
+    new = recent.where(F.col("batch_id") == batch_id)
+    late_ns = F.expr(f"unix_micros(timestamp_micros(0) + interval {lateness}) * 1000")
+    newest = F.greatest(F.max("ts_ns"), F.lit(newest_ns).cast("bigint"))
+    newest_ns, now_open = new.agg(newest, T.floor_div(newest - late_ns, every_ns)).first()
+    now_open = max(filter(lambda p: p is not None, (now_open, open_from)), default=None)
+    closed = F.col("period") < F.lit(now_open) if now_open is not None else F.lit(False)
 
-    def fold(key, frames, state):
-        router = key[0]
-        if state.exists:
-            committed_json, pending_json, final_bucket = state.get
-            committed = json.loads(committed_json)
-            pending = json.loads(pending_json)
-        else:
-            committed, pending, final_bucket = {}, [], None
-        if not state.hasTimedOut:
-            for frame in frames:
-                rows = frame[EVENT_COLUMNS].to_dict("records")
-                for r in rows:
-                    r["ts_ns"], r["seq"], r["position"] = int(r["ts_ns"]), int(r["seq"]), int(r["position"])
-                    if final_bucket is None or r["ts_ns"] // every_ns > final_bucket:
-                        pending.append(r)
-        pending.sort(key=lambda r: (r["ts_ns"], r["seq"], r["position"]))
-        watermark_ns = state.getCurrentWatermarkMs() * 1_000_000
-        out = []
-        entities = {k: list(v) for k, v in committed.items()}
-        buckets = sorted({r["ts_ns"] // every_ns for r in pending})
-        i = 0
-        for b in buckets:
-            while i < len(pending) and pending[i]["ts_ns"] // every_ns == b:
-                _apply(entities, pending[i])
-                i += 1
-            interfaces, neighbors = _lists(entities)
-            closed = (b + 1) * every_ns <= watermark_ns
-            out.append({"router": router, "bucket": b, "interfaces": interfaces, "bgp_neighbors": neighbors,
-                        "closed": closed})
-            if closed:
-                committed = {k: list(v) for k, v in entities.items()}
-                final_bucket = b
-        pending = [r for r in pending if final_bucket is None or r["ts_ns"] // every_ns > final_bucket]
-        if pending:
-            state.update((json.dumps(committed), json.dumps(pending), final_bucket))
-            state.setTimeoutTimestamp(max(((pending[-1]["ts_ns"] // every_ns) + 1) * every_ns // 1_000_000,
-                                          state.getCurrentWatermarkMs() + 1))
-        else:
-            state.update((json.dumps(committed), "[]", final_bucket))
-        if out:
-            yield pd.DataFrame(out)
+    changed = new.groupBy("target").agg(F.min("period").alias("_changed"))
+    marks = recent.select("target", "period").distinct().join(changed, "target", "left").where(closed | (F.col("period") >= F.col("_changed")))
+    snapshots = R.with_time(R.fold_snapshots(changes, marks).withColumn("closed", closed), every_ns)
+    sinks.write_batch_table(snapshots, f"{out}/snapshots", batch_id)
 
-    return fold
+    compact = batch_id - entities_from >= COMPACT_EVERY
+    kept = changes.where(closed) if compact or open_from is None else changes.where(closed & (F.col("period") >= open_from))
+    entities = kept.groupBy(*R.ENTITY).agg(F.max_by(F.struct("period", *R.VALUES, "path", *R.ORDER), F.col("period")).alias("_s")).select(*R.ENTITY, "_s.*")
+    sinks.write_batch_table(entities, f"{out}/entities", batch_id)
+    still_open = recent.where(~closed).agg(F.min("batch_id")).first()[0]
+    progress = (newest_ns, now_open, batch_id + 1 if still_open is None else still_open, batch_id if compact else entities_from)
+    sinks.write_batch_table(spark.createDataFrame([progress], PROGRESS_SCHEMA), f"{out}/progress", batch_id)
+    return spark.read.schema(snapshots.schema).parquet(f"{out}/snapshots/batch_id={batch_id}")

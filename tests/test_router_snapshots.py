@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from fleetlens.operators import router_state as R
 from fleetlens.operators import updates as U
 
 EVERY = 5_000_000_000
@@ -49,7 +50,7 @@ def test_fold_matches_sequential_python(spark, small_dir):
                  for n in names],
                 sorted((n, v[0]) for n, v in nbs.items()))
     got = {}
-    for r in U.assemble_snapshots(log, EVERY).collect():
+    for r in R.assemble_snapshots(log, EVERY).collect():
         b = int(r["ts"].timestamp() * 1_000_000) * 1000 // EVERY
         got[(r["router"], b)] = ([(i["name"], i["in_packets"], i["out_packets"]) for i in r["interfaces"]],
                                  [(n["neighbor_ip"], n["state"]) for n in r["bgp_neighbors"]])

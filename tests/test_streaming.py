@@ -99,6 +99,7 @@ def test_dedupe_on_stream(spark, tmp_path, halves):
 
 def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
     """Messages arrive in receipt order (device times at most 10 minutes late), in two runs."""
+    from fleetlens.operators import router_state as R
     from fleetlens.operators import updates as U
     from fleetlens.plans.streams import NOTIFICATION_SCHEMA
     notes = pd.read_parquet(f"{small_dir}/gnmi_notifications.parquet").sort_values("msg_id")
@@ -115,7 +116,7 @@ def test_collector_stream_equals_batch_fold(spark, tmp_path, small_dir):
     run(finish=True)
     got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"]).drop("closed")
     log, _ = U.flatten_notifications(spark.read.parquet(src))
-    want = U.assemble_snapshots(log)
+    want = R.assemble_snapshots(log)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
     sent = topics.read_topic(spark, f"{out}/topic", "bgp-telemetry").select(F.from_json("value", got.schema).alias("s"))
     assert sorted(map(repr, sent.select("s.*").collect())) == sorted(map(repr, got.collect()))
@@ -137,3 +138,50 @@ def test_latest_sees_only_new_records(spark, tmp_path, halves):
         .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("latest_check2").count() == int((second.topic == "bgp-telemetry").sum())
+
+
+def _notes(rows):
+    """Made-up notifications: (msg_id, target, seconds, path -> value, deleted paths)."""
+    return [(m, t, m, s * 10**9, None, list(ups.items()), dels, False, False) for m, t, s, ups, dels in rows]
+
+
+def test_collector_agrees_with_batch_after_every_kind_of_delete(spark, tmp_path, monkeypatch):
+    """Many small batches with late messages; a delete counts where it covers the path of the last write."""
+    from fleetlens.operators import router_state as R
+    from fleetlens.operators import updates as U
+    from fleetlens.plans.streams import NOTIFICATION_SCHEMA
+    monkeypatch.setattr(jobs.collector, "COMPACT_EVERY", 2)
+    neighbor = "bgp/neighbors/neighbor[neighbor-address=10.0.0.%d]"
+    leaf, tree = neighbor + "/state/session-state", neighbor + "/state"
+    idle, up = '{"jsonIetfVal": {"session-state": "IDLE"}}', '{"stringVal": "ESTABLISHED"}'
+    octets = {f"interfaces/interface[name=e1]/state/counters/{d}-octets": '{"uintVal": %d}' % n for d, n in (("in", 7), ("out", 9))}
+    batches = [
+        [(1, "a", 1000, {leaf % 1: up, leaf % 2: up}, []), (2, "a", 1001, {tree % 1: idle} | octets, []), (3, "b", 1002, {leaf % 1: up}, [])],
+        [(4, "a", 1010, {}, [leaf % 1, leaf % 2]), (5, "b", 1400, octets, [])],                     # neighbour 1 was last set by its parent
+        [(6, "a", 1004, {leaf % 2: idle}, []), (7, "a", 1700, {}, ["interfaces"])],                 # late, but in time
+        [(8, "b", 2500, {leaf % 3: up}, [""]), (9, "a", 2501, {}, [tree % 1])],
+        [(10, "a", 3900, {"system/name": '{"stringVal": "x"}'}, []), (11, "b", 3901, {}, ["bgp"])],
+        [(12, "b", 3902, {leaf % 4: up}, []), (12, "b", 3902, {leaf % 4: up}, [])],
+    ]
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(_notes(rows), NOTIFICATION_SCHEMA).write.mode("append").parquet(src)
+        jobs.collector_snapshot_stream(spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(src), out, ck, finish=i + 1 == len(batches))
+    got = sinks.read_latest_by_key(spark, f"{out}/snapshots", ["router", "ts"]).drop("closed")
+    log, _ = U.flatten_notifications(spark.read.schema(NOTIFICATION_SCHEMA).parquet(src))
+    want = R.assemble_snapshots(log)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    states = {(r.router, int(r.ts.timestamp())): [(n.neighbor_ip, n.state) for n in r.bgp_neighbors] for r in got.collect()}
+    assert states["a", 1010] == [("10.0.0.1", "IDLE")] and states["a", 2500] == []
+    sent = topics.read_topic(spark, f"{out}/topic", "bgp-telemetry").select(F.from_json("value", got.schema).alias("s"))
+    assert sorted(map(repr, sent.select("s.*").collect())) == sorted(map(repr, got.collect()))
+
+
+def test_a_busy_router_is_spread_over_many_groups(spark, small_dir):
+    from fleetlens.operators import router_state as R
+    from fleetlens.operators import updates as U
+    log, _ = U.flatten_notifications(spark.read.parquet(f"{small_dir}/gnmi_notifications.parquet").where("target = 'rtr-hub-01'"))
+    events = R.entity_events(log, 5_000_000_000).persist()
+    changes = R.entity_changes(events).persist()
+    folds = [sorted(map(repr, R.fold_snapshots(changes, events.select("target", "period"), periods).collect())) for periods in (7, 720, 10**6)]
+    assert folds[0] == folds[1] == folds[2] != []
