@@ -7,7 +7,7 @@ in native Catalyst expressions (no Python per row) and never raise on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts that count as "absent" in an alias chain: the producer scripts pick the
@@ -21,13 +21,15 @@ def member_path(name: str) -> str:
 
 
 def parse_strict(text: Column) -> Column:
-    """Text to VARIANT; null when the text is not valid JSON."""
+    """Text to VARIANT; null when the text is not valid JSON. Of members that repeat a name the last one counts."""
+    # Spark reads this when the expression is analysed, so a session made elsewhere gives the same rows.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 
 def parse_lenient(text: Column) -> Column:
     """Text to VARIANT, retrying with single quotes turned into double quotes."""
-    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.replace(text, F.lit("'"), F.lit('"'))))
+    return F.coalesce(parse_strict(text), parse_strict(F.replace(text, F.lit("'"), F.lit('"'))))
 
 
 def is_object_text(text: Column) -> Column:
@@ -84,7 +86,9 @@ def truncated_long(text: Column) -> Column:
     """Numeric text to a 64-bit integer truncated toward zero; null when not numeric."""
     # The decimal only tells numbers from other text: it would round 99.9999999999 up.
     numeric = text.try_cast("decimal(38,9)").isNotNull()
-    return F.when(numeric, F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")))
+    # A double would round what stands before the point of a large fraction.
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\.[0-9]*\s*\z", 1).try_cast("bigint")
+    return F.when(numeric, F.coalesce(text.try_cast("bigint"), whole, text.try_cast("double").try_cast("bigint")))
 
 
 def _items_from_text(field: Column) -> Column:

@@ -11,8 +11,8 @@ from fleetlens.functions import json as J
 
 #: A JSON number above this is epoch nanoseconds; at or below it, epoch seconds.
 NS_THRESHOLD = 10**12
-#: Largest epoch second that still renders as a four-digit year.
-MAX_EPOCH_SECONDS = 253402300799
+#: The epoch seconds of years 1 to 9999; times outside count as unparseable.
+MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62135596800, 253402300799
 
 _ZONE = r"(?i)(z|[+-]\d{2}(:?\d{2})?|utc|gmt)$"
 
@@ -57,6 +57,12 @@ def ns_to_ts(ns: Column) -> Column:
     return F.timestamp_micros(floor_div(ns, 1000))
 
 
+def utc_text(ts: Column) -> Column:
+    """An instant as RFC 3339 text in UTC, to the second, in whatever time zone the session is."""
+    clock = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    return F.concat(F.replace(F.substring(clock.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def iso_to_ts(text: Column) -> Column:
     """ISO 8601 / RFC 3339 text to an instant; zone honoured, zone-less read as UTC."""
     t = F.trim(text)
@@ -72,15 +78,23 @@ def iso_zoned_to_ts(text: Column) -> Column:
 
 def seconds_to_ts(seconds: Column) -> Column:
     """Epoch seconds (integral or decimal) to an instant; null when out of range."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS),
+    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS),
                   F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint")))
 
 
-def event_time(v: Column) -> Column:
-    """Best-effort instant of a JSON time value (VARIANT).
+def epoch_to_ts(number: Column, unit: str) -> Column:
+    """A decimal count of 's', 'ms', 'us' or 'ns' since the epoch as an instant, cut to microseconds; null when out of range."""
+    scale = {"s": 1_000_000, "ms": 1000, "us": 1}
+    micros = F.floor(number / F.lit(1000).cast("decimal(4,0)")) if unit == "ns" else F.floor(number * F.lit(scale[unit]))
+    return F.when(micros.between(MIN_EPOCH_SECONDS * 1_000_000, MAX_EPOCH_SECONDS * 1_000_000), F.timestamp_micros(micros.try_cast("bigint")))
+
+
+def event_time(v: Column, unit: str | None = None) -> Column:
+    """Best-effort instant of a JSON time value (VARIANT); null for a time outside the years 1 to 9999.
 
     A JSON number above 10^12 is epoch nanoseconds, any other number epoch seconds;
     text of digits is epoch seconds; other text is ISO 8601 with its zone, UTC if none.
+    A producer's known ``unit`` ('s', 'ms', 'us' or 'ns') holds for every number and numeric text instead.
     """
     kind = F.schema_of_variant(v)
     num = F.try_variant_get(v, "$", "decimal(38,9)")
@@ -88,12 +102,14 @@ def event_time(v: Column) -> Column:
     is_number = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") \
         | kind.startswith("INT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT") \
         | kind.startswith("FLOAT")
-    from_number = F.when(num > F.lit(NS_THRESHOLD),
-                         F.timestamp_micros(F.floor(num / F.lit(1000).cast("decimal(4,0)")).cast("bigint"))) \
-        .otherwise(seconds_to_ts(num))
-    from_text = F.when(F.regexp_like(text, F.lit(r"^[0-9]+$")),
-                       seconds_to_ts((text).try_cast("decimal(38,0)"))).otherwise(iso_to_ts(text))
-    return F.when(is_number, from_number).when(kind == F.lit("STRING"), from_text)
+    if unit:
+        instant = F.coalesce(epoch_to_ts(text.try_cast("decimal(38,9)"), unit), F.when(kind == F.lit("STRING"), iso_to_ts(text)))
+    else:
+        from_number = F.when(num > F.lit(NS_THRESHOLD), epoch_to_ts(num, "ns")).otherwise(seconds_to_ts(num))
+        from_text = F.when(F.regexp_like(text, F.lit(r"^[0-9]+\z")),
+                           seconds_to_ts((text).try_cast("decimal(38,0)"))).otherwise(iso_to_ts(text))
+        instant = F.when(is_number, from_number).when(kind == F.lit("STRING"), from_text)
+    return F.when(F.unix_seconds(instant).between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), instant)
 
 
 def raw_time_text(v: Column) -> Column:

@@ -12,7 +12,7 @@ DENY_RULE = "deny ip %s host %s"
 def ipv4_to_long(text: Column) -> Column:
     """Dotted-quad IPv4 text to a number; null for anything else (IPv6, junk, null)."""
     ok = F.regexp_like(text, F.lit(r"^(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-                                   r"(\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])){3}$"))
+                                   r"(\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])){3}\z"))
     parts = F.split(text, r"\.")
     num = F.lit(0).cast("bigint")
     for i in range(4):

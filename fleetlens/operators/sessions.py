@@ -149,7 +149,7 @@ def read_state_csv(spark, path: str) -> DataFrame:
                      F.col("session-state").alias("state"))
 
 
-_LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_state_log(lines: DataFrame) -> DataFrame:

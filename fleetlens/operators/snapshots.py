@@ -161,11 +161,15 @@ def code_states(series: DataFrame) -> DataFrame:
     return series.where(F.col("state").isin(*STATE_CODES)).withColumn("state_code", code.cast("int"))
 
 
+def exact_sum(counters: Column) -> Column:
+    """The sum of 64-bit integers; one that does not fit in 64 bits is given as the nearest that does."""
+    total = F.aggregate(counters, F.lit(0).cast("decimal(38,0)"), lambda acc, x: (acc + F.coalesce(x, F.lit(0))).cast("decimal(38,0)"))
+    return F.least(F.greatest(total, F.lit(-2**63)), F.lit(2**63 - 1)).cast("bigint")
+
+
 def total_in_packets(items: Column) -> Column:
-    """Exact 64-bit sum of the input counters of an interface list (``interfaces_s``);
-    0 for an empty list."""
-    counters = F.transform(items, lambda x: counter(x, IN_COUNTER_ALIASES))
-    return F.aggregate(counters, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    """Exact sum of the input counters of an interface list (``interfaces_s``); 0 for an empty list."""
+    return exact_sum(F.transform(items, lambda x: counter(x, IN_COUNTER_ALIASES)))
 
 
 def neighbor_down(items: Column) -> Column:
@@ -223,12 +227,10 @@ def typed_snapshot_alerts(snapshots: DataFrame) -> DataFrame:
     """Alerts on typed snapshots (``router, ts, interfaces, bgp_neighbors``), such as those
     folded from device updates: the same rules as ``bgp_alerts``, with the time rendered
     as RFC 3339 text in the detail."""
-    total = F.coalesce(F.aggregate("interfaces", F.lit(0).cast("bigint"),
-                                   lambda acc, x: acc + F.coalesce(x["in_packets"], F.lit(0).cast("bigint"))),
-                       F.lit(0).cast("bigint"))
+    total = F.coalesce(exact_sum(F.transform("interfaces", lambda x: x["in_packets"])), F.lit(0).cast("bigint"))
     down = F.coalesce(F.exists("bgp_neighbors", lambda n: F.coalesce(
         F.upper(J.strip_ws(n["state"])) != "ESTABLISHED", F.lit(True))), F.lit(False))
-    ts_text = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    ts_text = T.utc_text(F.col("ts"))
     return snapshots.where(down | (total == 0)).select(
         "router", "ts",
         F.when(down, "neighbor_down").otherwise("zero_in_packets").alias("reason"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import events as E
 from fleetlens.operators import router_state as R
 from fleetlens.operators import updates as U
-from fleetlens.session import run_dir, write_output
+from fleetlens.session import materialize, run_dir, write_output
 from fleetlens.sources import topics
 from fleetlens.sources.tables import read_table, table_path
 
@@ -102,7 +102,7 @@ def state_event_relay(spark: SparkSession, data_dir: str, target: str | None = N
     """Encode session-state updates as events and publish them to the two event topics."""
     base = target or run_dir(spark, "state-events")
     events = E.encode_state_events(U.session_state_updates(full_log(spark, data_dir)))
-    events = events.persist()
+    events = materialize(events)
     from pyspark.sql import functions as F
     topics.write_topic(events.where(F.col("format") == "structured").select("key", "value"),
                        f"{base}/topic", "bgp-events", 3)

@@ -37,15 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent on a laptop or in a test, a fresh local folder is made and
-    recorded in the session so later calls agree. On a cluster, whose executors could not
-    see that folder, a missing setting is an error.
+    becomes the session's checkpoint folder, so later calls agree. On a cluster, whose executors
+    could not see that folder, a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import json as J
+
 from fleetlens.operators.sessions import parse_state_log
 
 
@@ -16,7 +18,7 @@ def decode_json_records(records: DataFrame, schema: str, column: str = "value")
     """
     parsed = records.withColumn("_d", F.from_json(F.col(column), schema,
                                                   {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}))
-    ok = F.try_parse_json(F.col(column)).isNotNull() & F.regexp_like(F.col(column), F.lit(r"^\s*\{"))
+    ok = J.parse_strict(F.col(column)).isNotNull() & F.regexp_like(F.col(column), F.lit(r"^\s*\{"))
     keep = [c for c in records.columns if c != column]
     good = parsed.where(ok).select(*keep, "_d.*")
     bad = parsed.where(~F.coalesce(ok, F.lit(False))).select(*keep, F.col(column).alias("raw_value"))

@@ -57,7 +57,7 @@ def read_switch_inventory(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def vlan_ok(text: Column) -> Column:
-    n = F.when(F.regexp_like(text, F.lit(r"^[+-]?[0-9]+$")), text.try_cast("bigint"))
+    n = F.when(F.regexp_like(text, F.lit(r"^[+-]?[0-9]+\z")), text.try_cast("bigint"))
     return F.coalesce(n.between(1, 4094), F.lit(False))
 
 

@@ -9,6 +9,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that only the table matches: a stream takes a folder as it is, but a single file only by a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
