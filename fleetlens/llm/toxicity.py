@@ -200,11 +200,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> To
     """Learn terms and weights from at most ``sample`` of the texts in ``labels`` (doc_id, toxic), drawn by hash.
 
     Near copies count once, so that the words of an often repeated text do not pass for
-    terms. Rows with a null label are left out; without labels of both kinds every text
+    terms. Of different labels for one doc_id the toxic one counts. Rows with a null label are left out; without labels of both kinds every text
     gets the same score.
     """
-    chosen = labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
-        .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

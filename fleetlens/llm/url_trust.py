@@ -37,14 +37,15 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Weighted links (source, target) between hosts.
 
     A link in a page's HTML leads from the page's host to the linked one. Besides, a host
-    and its parent domain refer to each other, as whoever runs the one answers for the other.
+    and its parent domain refer to each other if both have pages, as whoever runs the one answers
+    for the other. A suffix that anyone can register under has none and connects nobody.
     """
     linked = F.array_distinct(F.regexp_extract_all("html", F.lit(r"(?i)(?:href|src)\s*=\s*[\"']?\s*((?:https?:)?//[^/?#\"'\s<>]+)"), F.lit(1)))
     seen = pages.select(F.col("host").alias("source"), F.explode(linked).alias("url")) \
         .select("source", ascii_lower(F.regexp_extract("url", "//(.+)$", 1)).alias("target"))
     hosts = pages.select("host").distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    family = hosts.select(F.col("host").alias("source"), parent.alias("target")).filter("target != ''")
+    family = hosts.select(F.col("host").alias("source"), parent.alias("target")).join(hosts.withColumnRenamed("host", "target"), "target", "left_semi").select("source", "target")
     both = family.union(family.select("target", "source"))
     return seen.union(both).filter("source != '' and target != '' and source != target") \
         .groupBy("source", "target").agg(F.count("*").alias("weight"))
