@@ -1,8 +1,7 @@
 """Cleaning and mixing a text corpus: each stage works on all documents that the one before it kept.
 
-Documents are rows with ``doc_id``, ``text`` and ``source``; further columns pass through. The
-stages that drop copies and leaks tell rows apart by id and text, so an id may be null or shared
-by different texts. An empty table stays empty. The folder ``data_dir`` holds the tables ``labels`` and
+Documents are rows with ``doc_id``, ``text`` and ``source``; further columns pass through. All
+stages tell rows apart by id and text, so an id may be null or shared by different texts. An empty table stays empty. The folder ``data_dir`` holds the tables ``labels`` and
 ``benchmark`` beside ``documents``.
 """
 
@@ -29,8 +28,8 @@ def _named(docs: DataFrame, rank: Column) -> DataFrame:
 
 
 def _matching(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with ``names``, a table of ids and text hashes."""
-    return docs.join(names.toDF("named_id", "named_hash"), F.col("doc_id").eqNullSafe(F.col("named_id")) & (_text_hash() == F.col("named_hash")), how)
+    """``docs`` joined with ``names``, a table of ids, text hashes and whatever else belongs to them."""
+    return docs.join(names.toDF("named_id", "named_hash", *names.columns[2:]), F.col("doc_id").eqNullSafe(F.col("named_id")) & (_text_hash() == F.col("named_hash")), how)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -73,11 +72,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the mix uses, with how often it does in ``mix_copies``."""
-    mixed = mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")) \
-        .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("mix_copies", F.col("times")) \
-        .select(*(docs[c] for c in docs.columns if c != "mix_copies"), "mix_copies")
+    """Keep the documents that the mix uses, with how often it does in ``mix_copies``; of repeated rows one stands for all."""
+    uses = F.sum(F.col("taken") / F.col("size")).cast("int")
+    mixed = mix_sources(docs.select(F.struct("doc_id", _text_hash().alias("hash")).alias("doc_id"), "text", "source")) \
+        .filter("taken > 0").groupBy("doc_id").agg(uses.alias("named_uses")).select("doc_id.doc_id", "doc_id.hash", "named_uses")
+    kept = _unrepeated(docs.drop("mix_copies"))
+    return _matching(kept, mixed, "inner").select(*(kept[c] for c in kept.columns), F.col("named_uses").alias("mix_copies"))
 
 
 STAGES = [
