@@ -69,6 +69,14 @@ def render_path(elem: Column) -> Column:
     return F.when(F.size(elem) > 0, F.array_join(rendered_elements(elem), "/"))
 
 
+def render_log_path(elem: Column) -> Column:
+    """Collector style: a leading '/' and each element's selectors in one bracket, as in ``/a/b[k=v,l=w]/c``."""
+    def element(e: Column) -> Column:
+        pairs = F.transform(F.array_sort(F.map_entries(e["key"])), lambda kv: F.concat(kv["key"], F.lit("="), kv["value"]))
+        return F.concat(e["name"], F.when(F.size(pairs) > 0, F.concat(F.lit("["), F.array_join(pairs, ","), F.lit("]"))).otherwise(""))
+    return F.concat(F.lit("/"), F.array_join(F.transform(elem, element), "/"))
+
+
 def render_names(elem: Column) -> Column:
     """Element names alone joined by '/'."""
     return F.array_join(F.transform(elem, lambda e: e["name"]), "/")

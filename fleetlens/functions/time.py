@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +83,10 @@ def seconds_to_ts(seconds: Column) -> Column:
                   F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("bigint")))
 
 
+#: Text that no ISO time of the years 1 to 9999 starts with, or that is a number.
+_NO_CALENDAR_TEXT = r"^\s*([+-]|0000|[0-9]{5})|^[0-9]+\z"
+
+
 def epoch_to_ts(number: Column, unit: str) -> Column:
     """A decimal count of 's', 'ms', 'us' or 'ns' since the epoch as an instant, cut to microseconds; null when out of range."""
     scale = {"s": 1_000_000, "ms": 1000, "us": 1}
@@ -96,20 +101,18 @@ def event_time(v: Column, unit: str | None = None) -> Column:
     text of digits is epoch seconds; other text is ISO 8601 with its zone, UTC if none.
     A producer's known ``unit`` ('s', 'ms', 'us' or 'ns') holds for every number and numeric text instead.
     """
-    kind = F.schema_of_variant(v)
+    # A filter on the result repeats this expression, so it names its parts as seldom as it can.
     num = F.try_variant_get(v, "$", "decimal(38,9)")
     text = F.try_variant_get(v, "$", "string")
-    is_number = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") \
-        | kind.startswith("INT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT") \
-        | kind.startswith("FLOAT")
+    kind = F.schema_of_variant(v)
+    iso = F.when((kind == "STRING") & ~F.regexp_like(text, F.lit(_NO_CALENDAR_TEXT)), iso_to_ts(text))
     if unit:
-        instant = F.coalesce(epoch_to_ts(text.try_cast("decimal(38,9)"), unit), F.when(kind == F.lit("STRING"), iso_to_ts(text)))
-    else:
-        from_number = F.when(num > F.lit(NS_THRESHOLD), epoch_to_ts(num, "ns")).otherwise(seconds_to_ts(num))
-        from_text = F.when(F.regexp_like(text, F.lit(r"^[0-9]+\z")),
-                           seconds_to_ts((text).try_cast("decimal(38,0)"))).otherwise(iso_to_ts(text))
-        instant = F.when(is_number, from_number).when(kind == F.lit("STRING"), from_text)
-    return F.when(F.unix_seconds(instant).between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), instant)
+        return F.coalesce(epoch_to_ts(text.try_cast("decimal(38,9)"), unit), iso)
+    is_number = F.regexp_like(kind, F.lit("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"))
+    as_seconds = num.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS) & (is_number | F.regexp_like(text, F.lit(r"^[0-9]+\z")))
+    as_ns = (num > NS_THRESHOLD) & (num <= Decimal(MAX_EPOCH_SECONDS * 10**9)) & is_number
+    return F.when(as_seconds, F.timestamp_micros(F.floor(num * F.lit(1_000_000)).cast("bigint"))) \
+        .when(as_ns, F.timestamp_micros(F.floor(num / F.lit(1000).cast("decimal(4,0)")).cast("bigint"))).otherwise(iso)
 
 
 def raw_time_text(v: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: The deny rule derived for a violated intent.
@@ -64,3 +64,39 @@ def intent_summary(checked: DataFrame, intents: DataFrame) -> DataFrame:
     return out.select("intent_id", "policy",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ["checked", "violations", "sources", "bytes", "packets"]])
+
+
+_DENY = r"(?i)^\s*deny\s+ip\s+([0-9.]+/[0-9]{1,2})\s+host\s+([0-9.]+)\s*\z"
+
+
+def leaking_rules(rules: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per applied deny rule the traffic still seen on its device afterwards that it should have blocked.
+
+    A rule reads ``deny ip <CIDR> host <address>``, whatever its case and spacing; other rules give no rows.
+    """
+    cidr, host = F.regexp_extract("rule", _DENY, 1), F.regexp_extract("rule", _DENY, 2)
+    bits = F.substring_index(cidr, "/", -1).try_cast("int")
+    deny = rules.select("rule_id", "device", "rule", "applied_at", cidr.alias("_cidr"), host.alias("_host")) \
+        .where(ipv4_to_long(F.substring_index(cidr, "/", 1)).isNotNull() & (bits <= 32) & ipv4_to_long(host).isNotNull())
+    source = F.trim("src")
+    hits = flows.join(bounded_broadcast(deny.drop("rule")), (F.col("exporter") == F.col("device")) & (F.col("dst") == F.col("_host"))) \
+        .where((F.col("observed_at") > F.col("applied_at")) & in_cidr(ipv4_to_long(source), F.col("_cidr"))) \
+        .groupBy("rule_id").agg(F.count(F.lit(1)).alias("leaked_flows"), F.sum("bytes").alias("leaked_bytes"),
+                                F.count_distinct(source).alias("sources"), F.max("observed_at").alias("last_leak"))
+    return deny.join(hits, "rule_id", "left").select(
+        "rule_id", "device", "rule", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("leaked_flows", "leaked_bytes", "sources")], "last_leak")
+
+
+def top_talkers(flows: DataFrame, n: int = 10) -> DataFrame:
+    """Per exporter and hour the ``n`` sources that sent the most bytes, with their share of all bytes.
+
+    Sources are compared without case and padding; flows without one count only in the total.
+    """
+    source = F.lower(F.regexp_replace("src", r"^\s+|\s+$", ""))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("observed_at") / 3600) * 3600)
+    sums = flows.groupBy("exporter", hour.alias("hour"), F.when(source != "", source).alias("src")).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("flows"))
+    totals = sums.groupBy("exporter", "hour").agg(F.sum("bytes").alias("_all"))
+    best = Window.partitionBy("exporter", "hour").orderBy(F.desc("bytes"), "src")
+    ranked = sums.where(F.col("src").isNotNull()).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    share = F.when(F.col("_all") != 0, F.col("bytes") / F.col("_all"))
+    return ranked.join(totals, ["exporter", "hour"]).select("exporter", "hour", "rank", "src", "bytes", "flows", share.alias("share"))

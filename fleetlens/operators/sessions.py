@@ -161,3 +161,30 @@ def parse_state_log(lines: DataFrame) -> DataFrame:
         F.when(F.regexp_like(first, F.lit(_LOG_TIME)), T.iso_to_ts(first)).alias("ts"),
         second.alias("neighbor"), F.upper(third).alias("state"))
     return out.where(F.col("ts").isNotNull() & (F.col("neighbor") != "") & (F.col("state") != ""))
+
+
+def merge_histories(histories: dict[str, DataFrame]) -> DataFrame:
+    """One session history from tables of ``neighbor, ts, state``, each under the name of its source.
+
+    Sessions are known by neighbour address alone. Equal rows count once and list the sources
+    that report them; sources that disagree at one instant give a row per state.
+    """
+    rows = None
+    for source, history in histories.items():
+        part = history.select(J.strip_ws(F.col("neighbor")).alias("neighbor"), "ts", F.upper(J.strip_ws(F.col("state"))).alias("state"), F.lit(source).alias("source"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.where((F.col("neighbor") != "") & (F.col("state") != "") & F.col("ts").isNotNull()) \
+        .groupBy("neighbor", "ts", "state").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+
+
+def flap_report(history: DataFrame) -> DataFrame:
+    """How often each neighbour of a merged history left and regained ESTABLISHED, and whether it is up now.
+
+    UNKNOWN says nothing and is left out. At an instant with several states a neighbour is up only if all are ESTABLISHED.
+    """
+    instants = history.where(F.col("state") != "UNKNOWN").groupBy("neighbor", "ts").agg(F.bool_and(F.col("state") == "ESTABLISHED").alias("up"))
+    before = F.lag("up").over(Window.partitionBy("neighbor").orderBy("ts"))
+    steps = instants.withColumn("_drop", F.coalesce(before & ~F.col("up"), F.lit(False))).withColumn("_rise", F.coalesce(~before & F.col("up"), F.lit(False)))
+    return steps.groupBy("neighbor").agg(
+        F.count(F.lit(1)).alias("instants"), F.count_if("_drop").alias("drops"), F.count_if("_rise").alias("recoveries"),
+        F.max(F.when(F.col("_drop"), F.col("ts"))).alias("last_drop"), F.max_by("up", "ts").alias("up"))

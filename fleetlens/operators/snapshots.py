@@ -8,7 +8,7 @@ row-local: no shuffle, and the same functions run on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
@@ -25,6 +25,9 @@ OUT_COUNTER_ALIASES = ["out_packets", "out-octets", "outOctets", "out"]
 #: Chart codes of the three session states the dashboards plot.
 STATE_CODES = {"IDLE": 0, "ACTIVE": 1, "ESTABLISHED": 2}
 
+#: Alert reasons; the first outranks the second.
+REASONS = ["neighbor_down", "zero_in_packets"]
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -188,6 +191,11 @@ def alert_detail(raw_ts: Column, router: Column, interfaces: Column, neighbors:
                      {"ignoreNullFields": "false"})
 
 
+def alert_reason() -> Column:
+    """Why a decoded snapshot raises an alert: a neighbour down before no input traffic; null if it raises none."""
+    return F.when(neighbor_down(F.col("bgp_neighbors_s")), REASONS[0]).when(total_in_packets(F.col("interfaces_s")) == 0, REASONS[1])
+
+
 def with_measures(decoded: DataFrame) -> DataFrame:
     """Add ``total_in``, ``neighbor_down`` and ``detail`` to decoded snapshots."""
     return decoded.select(
@@ -236,3 +244,41 @@ def typed_snapshot_alerts(snapshots: DataFrame) -> DataFrame:
         F.when(down, "neighbor_down").otherwise("zero_in_packets").alias("reason"),
         alert_detail(ts_text, F.col("router"), F.coalesce("interfaces", F.array()),
                      F.coalesce("bgp_neighbors", F.array())).alias("detail"))
+
+
+def _reading(item: Column, fields: Column, aliases: list[str]) -> Column:
+    """The counter of an interface item as ``counter`` reads it, but null where it was not reported.
+
+    A zero counts as reported only where some alias holds the number 0.
+    """
+    taken = _first_truthy(fields, aliases)
+    zero = F.lit(False)
+    for name in aliases:
+        value = J.member(item, name)
+        zero = zero | F.coalesce((fields[name] == "0") & (F.schema_of_variant(value) != "STRING"), F.lit(False))
+    return F.when(taken.isNotNull(), J.truncated_long(taken)).when(zero, F.lit(0).cast("bigint"))
+
+
+def interface_rates(decoded: DataFrame) -> DataFrame:
+    """Change and rate of each interface counter between consecutive snapshots.
+
+    Snapshots of router 'unknown' or without a usable time are left out, and so are counters
+    that a snapshot does not report. Of readings at one instant the last by partition, offset and item
+    counts, so retried copies change nothing. A counter below the one before it was reset and
+    gives neither delta nor rate.
+    """
+    usable = decoded.where((F.col("router") != "unknown") & F.col("parsed_ts").isNotNull())
+    items = usable.select(*RECORD_KEY, "router", F.col("parsed_ts").alias("ts"), F.posexplode(F.arrays_zip(
+        F.col("interfaces_v").alias("v"), F.col("interfaces_s").alias("s"))).alias("item", "_i"))
+    sides = F.array(*[F.struct(F.lit(name).alias("direction"), _reading(F.col("_i.v"), F.col("_i.s"), aliases).alias("counter"))
+                      for name, aliases in (("in", IN_COUNTER_ALIASES), ("out", OUT_COUNTER_ALIASES))])
+    readings = items.select("partition", "offset", "item", "router", "ts", interface_name(F.col("_i.s")).alias("interface"), F.explode(sides).alias("_r")) \
+        .where(F.col("interface").isNotNull() & F.col("_r.counter").isNotNull())
+    series = ["router", "interface", "direction"]
+    latest = readings.groupBy("router", "interface", F.col("_r.direction").alias("direction"), "ts") \
+        .agg(F.max_by("_r.counter", F.struct("partition", "offset", "item")).alias("counter"))
+    before = F.lag(F.struct("ts", "counter")).over(Window.partitionBy(*series).orderBy("ts"))
+    pairs = latest.withColumn("_b", before).where(F.col("_b").isNotNull()).withColumn("previous", F.col("_b.counter")) \
+        .withColumn("seconds", (F.unix_micros("ts") - F.unix_micros("_b.ts")) / 1e6).withColumn("reset", F.col("counter") < F.col("previous"))
+    delta = F.when(~F.col("reset"), F.try_subtract("counter", "previous"))
+    return pairs.select(*series, "ts", "counter", "previous", "seconds", delta.alias("delta"), (delta / F.col("seconds")).alias("rate"), "reset")

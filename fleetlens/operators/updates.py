@@ -7,13 +7,17 @@ router that sends a large share of the updates is still spread over many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
 from fleetlens.functions import paths as P
 from fleetlens.functions import time as T
+from fleetlens.functions import typed_values as V
 from fleetlens.functions.ordering import keyed_position
+from fleetlens.operators.slices import running_sums
 
 LOG_COLUMNS = ["msg_id", "position", "target", "seq", "ts_ns", "ts", "op", "origin", "path",
                "value_type", "value"]
@@ -40,7 +44,7 @@ def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
 
     Redelivered copies (same ``msg_id``) count once (``dedupe``; a stream de-duplicates
     within its watermark beforehand). Values are decoded from the one-member typed JSON
-    (``{"uintVal": 12}``); members keep their sent order. ``keep`` names extra columns
+    (``{"uintVal": 12}``); members keep their sent order, leaf-lists become JSON arrays and decimals exact text. ``keep`` names extra columns
     carried through to the log (a stream's event-time column, for instance).
     """
     msgs = notifications.dropDuplicates(["msg_id"]) if dedupe else notifications
@@ -58,7 +62,8 @@ def flatten_notifications(notifications: DataFrame, dedupe: bool = True,
     good_val = F.coalesce(F.size("_m") == 1, F.lit(False))
     bad = flat.where(is_update & ~good_val).select("msg_id", "position", F.col("raw_val").alias("val"))
     vtype = F.try_element_at(F.map_keys("_m"), F.lit(1))
-    raw = F.try_element_at(F.map_values("_m"), F.lit(1))
+    sent = F.try_element_at(F.map_values("_m"), F.lit(1))
+    raw = F.when(vtype == "leaflistVal", V.leaf_list(sent)).when(vtype == "decimalVal", V.decimal_value(sent)).otherwise(sent)
     elem = P.parse_path(F.col("path_text"))
     log = flat.where(~is_update | good_val).select(
         "msg_id", "position", "target", "seq", "ts_ns", "ts", "op",
@@ -162,7 +167,6 @@ def _request_match(elem: Column, spark_elems: list) -> Column:
 
 
 def _split_request(path: str) -> list:
-    import re
     out = []
     text = path.lstrip("/")
     for el in re.findall(r"[^/\[\]]+(?:\[[^\]]*\])*", text):
@@ -177,6 +181,48 @@ def _split_request(path: str) -> list:
     return out
 
 
+def matched_requests(elem: Column, requests: dict[str, list]) -> Column:
+    """The names of the requests under which a path falls; each request is its elements ``(name, keys)``.
+
+    The requests form a tree, so what several of them share is tested once per path. A name or key
+    value ``*`` fits any, as does an element without keys.
+    """
+    none = F.array().cast("array<string>")
+
+    def below(left: list[tuple[str, list]], depth: int) -> Column:
+        found = F.array(*[F.lit(name) for name, elements in left if len(elements) == depth]).cast("array<string>")
+        steps: dict[str, list] = {}
+        for name, elements in left:
+            if len(elements) > depth:
+                steps.setdefault(repr((elements[depth][0], sorted(elements[depth][1].items()))), []).append((name, elements))
+        here = F.try_element_at(elem, F.lit(depth + 1))
+        for group in steps.values():
+            step, keys = group[0][1][depth]
+            fits = here.isNotNull() if step == "*" else here["name"] == step
+            for key, value in keys.items():
+                own = F.try_element_at(here["key"], F.lit(key))
+                fits = fits & (own.isNotNull() if value == "*" else own == value)
+            found = F.concat(found, F.when(fits, below(group, depth + 1)).otherwise(none))
+        return found
+
+    return below(list(requests.items()), 0)
+
+
+def answer_get(state: DataFrame, prefix: str | None, paths: list[str], datatype: str = "all", targets: list[str] | None = None) -> DataFrame:
+    """Answer a get request from leaf values as ``state_as_of`` gives them: one row per requested path and leaf under it.
+
+    Paths are taken below ``prefix``; order of keys, a leading '/' and an origin do not matter.
+    ``log_path`` is the leaf's path in the collector's style.
+    """
+    start = _split_request(prefix or "")
+    found = state.where(F.col("target").isin(*targets)) if targets else state
+    found = found.withColumn("elem", P.parse_path(F.col("path")))
+    if datatype in ("state", "config"):
+        found = found.where(F.exists("elem", lambda e: e["name"] == datatype))
+    matched = matched_requests(F.col("elem"), {path: start + _split_request(path) for path in paths})
+    return found.select(F.explode(matched).alias("request"), "target", "path", P.render_log_path(F.col("elem")).alias("log_path"), "value")
+
+
 def select_paths(log: DataFrame, paths: list[str], datatype: str = "all",
                  targets: list[str] | None = None) -> DataFrame:
     """Rows under any requested subtree; a requested element without keys matches every item.
@@ -304,10 +350,8 @@ def coalesce_until_sync(notifications: DataFrame, mode: str = "stream") -> DataF
         return keyed_position(plain, ["target"], [F.col("seq")], "batch") \
             .select("target", (F.col("batch") - 1).cast("bigint").alias("batch"), "timestamp", "update", "delete")
     if mode == "poll":
-        markers = msgs.where(F.col("_marker")).select("target", F.col("seq").alias("_mseq"))
-        counted = plain.join(markers, "target", "left").groupBy("target", "seq", "timestamp", "update", "delete") \
-            .agg(F.count_if(F.col("_mseq") < F.col("seq")).alias("_m"))
-        groups = counted.groupBy("target", "_m")
+        numbered = running_sums(msgs.withColumn("_m", F.col("_marker").cast("int")), ["target"], ["seq", "_marker"], T.floor_div(F.col("seq"), 10_000), ["_m"])
+        groups = numbered.where(~F.col("_marker")).groupBy("target", "_m")
         first = None
     else:
         marks = msgs.where(F.col("_marker")).groupBy("target").agg(F.min("seq").alias("_first"))

@@ -49,6 +49,14 @@ def intent_self_healing(spark: SparkSession, data_dir: str, target: str | None =
     return new_rules
 
 
+def acl_enforcement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Pol.leaking_rules(read_table(spark, data_dir, "acl_rules"), read_table(spark, data_dir, "flows"))
+
+
+def top_talkers_hourly(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return Pol.top_talkers(read_table(spark, data_dir, "flows"), n)
+
+
 def neighbor_triage(spark: SparkSession, data_dir: str, states: list[str] | None = None) -> DataFrame:
     return Tr.triage_neighbors(neighbor_status(spark, data_dir), read_table(spark, data_dir, "probe_results"),
                                states)

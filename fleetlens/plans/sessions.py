@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import sessions as X
 from fleetlens.operators import snapshots as S
+from fleetlens.plans import updates
 from fleetlens.plans.snapshots import REPORT_NOW, decoded_snapshots, telemetry_records
 from fleetlens.session import run_dir
 from fleetlens.sources import topics
@@ -73,6 +74,19 @@ def state_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.parse_state_log(read_table(spark, data_dir, "state_log_lines"))
 
 
+def session_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session states that snapshots, device updates, both event topics, pollers and state logs report, in one history."""
+    snapshots = decoded_snapshots(spark, data_dir).where("parsed_ts is not null")
+    return X.merge_histories({
+        "snapshot": S.neighbor_series(snapshots), "update": updates.session_state_updates(spark, data_dir),
+        "event": updates.structured_state_events(spark, data_dir), "message": updates.text_state_events(spark, data_dir).where("mode = 'search'"),
+        "poll": X.session_history(_polls(spark, data_dir)), "log": state_log_load(spark, data_dir)})
+
+
+def neighbor_flap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.flap_report(session_history_merge(spark, data_dir))
+
+
 def neighbor_dashboard(spark: SparkSession, data_dir: str, router: str = HUB_ROUTER,
                        newest: int | None = None) -> DataFrame:
     """Dashboard view of one router from all its stored events, or its ``newest`` ones if a number

@@ -48,6 +48,10 @@ def interface_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.interface_series(decoded_snapshots(spark, data_dir))
 
 
+def interface_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.interface_rates(decoded_snapshots(spark, data_dir))
+
+
 def coded_neighbor_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.code_states(S.neighbor_series(decoded_snapshots(spark, data_dir)))
 

@@ -16,6 +16,8 @@ SUBSCRIBED_PATHS = [
     "interfaces/interface/state/counters",
     "network-instances/network-instance[name=default]/protocols/protocol/bgp/neighbors/neighbor/state/session-state",
 ]
+GET_PREFIX = "network-instances/network-instance[name=default]/protocols/protocol[name=BGP]/bgp"
+GET_PATHS = ["neighbors/neighbor/state", "neighbors/neighbor[neighbor-address=10.0.0.1]"]
 AS_OF = "2026-03-05T12:00:00Z"
 HISTORY_START = "2026-03-03T00:00:00Z"
 HISTORY_END_NS = 1772517600000000000
@@ -82,6 +84,11 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.state_as_of(full_log(spark, data_dir), AS_OF)
 
 
+def get_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the routers' BGP neighbours report now, as a get request with a prefix and two paths would answer."""
+    return U.answer_get(U.state_as_of(materialize(full_log(spark, data_dir))), GET_PREFIX, GET_PATHS, "state")
+
+
 def on_change_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.changes_only(full_log(spark, data_dir))
 
