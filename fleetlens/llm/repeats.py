@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import keyed, stored, whole_groups
+from fleetlens.llm.bit_table import BitTable
+from fleetlens.llm.common import discard, keyed, stored, whole_groups
 
 _PIECE = 1 << 18
 _SPOT = np.uint64((1 << 20) - 1)
@@ -85,37 +86,27 @@ class Windows:
         found = [every[anchor[np.flatnonzero(np.diff(anchor, prepend=-1))]] for _, _, every, anchor in self.pieces(text)]
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-    def segments(self, text: bytes, known: np.ndarray) -> list[np.ndarray]:
-        """start, count, key and digest of the segments whose anchor's bit is set in ``known``."""
-        found = [[np.zeros(0, np.int64)] * 4]
+    @property
+    def core(self) -> int:
+        """Length of what all windows of a segment share."""
+        return self.length - self.block + 1
+
+    def segments(self, text: bytes, known: BitTable) -> list[np.ndarray]:
+        """start, count, key, digest and place of the shared core of the segments whose anchor is in ``known``."""
+        found = [[np.zeros(0, np.int64)] * 5]
         for at, grams, every, anchor in self.pieces(text):
             turn = (anchor - np.arange(len(anchor))) // self.block
             starts = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(turn, prepend=-1))
             counts = np.diff(starts, append=len(anchor))
-            keep = _is_set(known, every[anchor[starts]])
+            keep = known.has(every[anchor[starts]])
             starts, counts = starts[keep], counts[keep]
             core = anchor[starts] - turn[starts] * self.block
-            key = grams.hashes(core, core + self.length - self.block + 1)
+            key = grams.hashes(core, core + self.core)
             digest = grams.hashes(starts, starts + counts + self.length - 1, 0xA0761D6478BD642F)
-            found.append([starts + at, counts, key.view(np.int64), digest.view(np.int64)])
+            found.append([starts + at, counts, key.view(np.int64), digest.view(np.int64), core - starts])
         return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    spot = keys & np.uint64(len(bits) * 64 - 1)
-    return (bits[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _bit_table(keys: DataFrame, bits: int) -> np.ndarray:
-    """A table of 2 ** ``bits`` bits in which the bit of every number in ``keys`` (one column) is set."""
-    key = F.col(keys.columns[0])
-    words = keys.groupBy(F.shiftright(key.bitwiseAND(F.lit((1 << bits) - 1)), 6).alias("word")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << bits - 6, np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
-
-
 def _repeated_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,23 +131,23 @@ def _alike(segments: DataFrame) -> DataFrame:
     return segments.join(same.join(kinds, "key"), ["key", "digest", "count"])
 
 
-def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[bytes], list[tuple], list[bool]], list[list[tuple[int, int]]]],
-                     keep_first: bool, bits: int = 26, crowd: int = 1000) -> DataFrame:
+def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[bytes], list[tuple], list[bool], list[int]], list[list[tuple[int, int]]]],
+                     keep_first: bool, bits: int = 28, crowd: int = 1000) -> DataFrame:
     """Runs of windows (doc, start, count) that occur elsewhere; with ``keep_first``, that start earlier elsewhere.
 
     Equal segments decide that for all their windows at once. Where different segments share a
-    key, ``decide`` gets one of each content, with its place and whether it has copies, and returns
-    the runs of windows to report. A key with more than ``crowd`` contents (a frequent passage in
+    key, ``decide`` gets one of each content, with its place, whether it has copies and where the part
+    that all contents share begins in it, and returns the runs of windows to report. A key with more than ``crowd`` contents (a frequent passage in
     many surroundings) goes no such way: its windows are grouped one by one instead, spread over
     all tasks.
 
-    ``bits`` bounds the table of repeated anchors that every task gets: 2 ** bits bits. A fuller
-    table lets more segments through to the exact grouping, and never loses one. A second such
+    Every task gets a table of the repeated anchors that grows with their number up to 2 ** ``bits`` bits.
+    A fuller table lets more segments through to the exact grouping, and never loses one. A second such
     table picks the contested segments in another pass over the texts, so that no text travels.
     """
     texts = keyed(docs)
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    known = docs.sparkSession.sparkContext.broadcast(_bit_table(_repeated_anchors(texts, windows), bits))
+    known = docs.sparkSession.sparkContext.broadcast(BitTable.of(stored(_repeated_anchors(texts, windows), "anchors"), bits))
 
     def rows(batch: pa.RecordBatch, owner: list[int], columns: list, names: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(owner, pa.int64())), *columns], ["doc", *names])
@@ -169,21 +160,22 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
                 yield rows(batch, owner, [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)], ["start", "count", "key", "digest"])
 
     def read(batches: Iterator[pa.RecordBatch], asked) -> Iterator[pa.RecordBatch]:
-        """The content of segments whose spot is set in ``asked``."""
+        """The content of segments whose spot is in ``asked``."""
         for batch in batches:
             hashes = batch.column("doc").field("hash").to_numpy()
-            owner, starts, out = [], [], []
+            owner, starts, cores, out = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 text = text.as_py()
-                start, count, key, digest = windows.segments(text, known.value)
-                hit = _is_set(asked.value, (key ^ digest ^ start ^ hashes[i]).view(np.uint64))
+                start, count, key, digest, core = windows.segments(text, known.value)
+                hit = asked.value.has((key ^ digest ^ start ^ hashes[i]).view(np.uint64))
                 if hit.any():
                     part = windows.part(text)
+                    cores += core[hit].tolist()
                     for a, n in zip(start[hit].tolist(), count[hit].tolist(), strict=True):
                         owner.append(i)
                         starts.append(a)
                         out.append(part(a, a + n + windows.length - 1))
-            yield rows(batch, owner, [pa.array(starts, pa.int64()), pa.array(out, pa.binary())], ["start", "content"])
+            yield rows(batch, owner, [pa.array(starts, pa.int64()), pa.array(cores, pa.int64()), pa.array(out, pa.binary())], ["start", "core", "content"])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments cut into single windows, with a digest of each."""
@@ -201,7 +193,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
         for group in whole_groups(batches, "key"):
             group = group.combine_chunks()
             places = [(d["doc_id"] is not None, d["doc_id"], d["hash"], s) for d, s in zip(group["doc"].to_pylist(), group["start"].to_pylist(), strict=True)]
-            found = decide(group["content"].to_pylist(), places, [n > 1 for n in group["copies"].to_pylist()])
+            found = decide(group["content"].to_pylist(), places, [n > 1 for n in group["copies"].to_pylist()], group["core"].to_pylist())
             owner = [i for i, runs in enumerate(found) for _ in runs]
             starts = [places[i][3] + a for i, runs in enumerate(found) for a, _ in runs]
             yield pa.RecordBatch.from_arrays([group["doc"].combine_chunks().take(pa.array(owner, pa.int64())), pa.array(starts, pa.int64()),
@@ -216,8 +208,9 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
                     .filter("again or compared is not null"), "judged")
     whole = judged.filter("again").select("doc", "start", "count")
     contested = judged.filter("compared is not null").select("doc", "start", "count", "compared.*").dropDuplicates(["doc", "start"])
-    asked = docs.sparkSession.sparkContext.broadcast(_bit_table(contested.select("spot"), bits))
-    contents = texts.mapInArrow(lambda batches: read(batches, asked), f"{doc}, start long, content binary")
+    discard(segments)
+    asked = docs.sparkSession.sparkContext.broadcast(BitTable.of(contested.select("spot"), bits))
+    contents = texts.mapInArrow(lambda batches: read(batches, asked), f"{doc}, start long, core long, content binary")
     contents = stored(contents.join(contested.drop("spot"), ["doc", "start"]), "contents")
     few = contents.filter(F.col("kinds") <= crowd).repartition("key").sortWithinPartitions("key").mapInArrow(compare, run)
     alone = contents.filter(F.col("kinds") > crowd).mapInArrow(single, f"{run}, key long, digest long")

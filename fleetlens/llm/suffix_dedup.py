@@ -82,35 +82,55 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     return order
 
 
-def earlier_windows(contents: list[bytes], places: list[tuple], length: int) -> list[list[tuple[int, int]]]:
+def _shared(parts: Sequence[bytes]) -> int:
+    """How many first bytes all parts share."""
+    low, high = min(parts), max(parts)
+    return next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
+
+
+def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int], length: int, core: int) -> list[list[tuple[int, int]]]:
     """For each content, its windows that start earlier in another one.
 
     ``places`` has (has an id, doc_id, hash, start) of each content, which orders their windows.
-    Equal windows are neighbours in the suffix array of all contents, joined by a byte that
-    UTF-8 never uses.
+    All contents share ``core`` bytes, from ``cores`` on, that lie in each of their windows, and
+    equal windows hold them at the same place. So these bytes, with all that the contents also
+    share on both sides, are one sign of the text whose suffix array makes equal windows neighbours.
     """
-    text = b"\xff".join(contents)
-    owner = [i for i, content in enumerate(contents) for _ in range(len(content) + 1)]
-    begin = [0]
-    for content in contents:
-        begin.append(begin[-1] + len(content) + 1)
+    lefts = [content[:at] for content, at in zip(contents, cores, strict=True)]
+    rights = [content[at + core:] for content, at in zip(contents, cores, strict=True)]
+    before, after = _shared([left[::-1] for left in lefts]), _shared(rights)
+    sign, end = "\u0100", "\u0101"
+    parts = [left[:len(left) - before].decode("latin-1") + sign + right[after:].decode("latin-1") + end for left, right in zip(lefts, rights, strict=True)]
+    text = "".join(parts)
+    where = [(i, at) for i, part in enumerate(parts) for at in range(len(part))]
     found: list[list[tuple[int, int]]] = [[] for _ in contents]
-    same: list[tuple] = []
-    shown = None
-    for at in [*suffix_array([*(byte + 1 for byte in text), 0]), None]:
-        if at is not None and (at == len(text) or at + length >= begin[owner[at] + 1]):
-            continue
-        window = None if at is None else text[at:at + length]
-        if window != shown:
-            first = min(same)[:4] if same else None
-            for *place, i, offset in same:
+    same: dict[int, tuple[str, list[tuple]]] = {}
+
+    def report(group: list[tuple]) -> None:
+        if len(group) > 1:
+            first = min(group)[:4]
+            for *place, i, offset in group:
                 if tuple(place) != first:
                     found[i].append((offset, 1))
-            same, shown = [], window
-        if at is not None:
-            i, offset = owner[at], at - begin[owner[at]]
-            known, doc_id, hashed, start = places[i]
-            same.append((known, doc_id or 0, hashed, start + offset, i, offset))
+
+    for at in suffix_array([*(ord(char) + 1 for char in text), 0])[1:]:
+        i, offset = where[at]
+        ahead = cores[i] - before - offset
+        # Windows that begin within the sign start there too; each tells how far left of the core it begins.
+        for left in (ahead + before,) if ahead > 0 else range(before + 1) if ahead == 0 else ():
+            start = cores[i] - left
+            if start + length > len(contents[i]):
+                continue
+            window = text[at:at + ahead + 1 + max(0, length - core - left - after)]
+            known, doc_id, hashed, place = places[i]
+            entry = (known, doc_id or 0, hashed, place + start, i, start)
+            if left in same and same[left][0] == window:
+                same[left][1].append(entry)
+            else:
+                report(same[left][1] if left in same else [])
+                same[left] = window, [entry]
+    for _, group in same.values():
+        report(group)
     return found
 
 
@@ -125,7 +145,7 @@ def drop_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     gives no rows. Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
     windows = Windows(lambda text: _UNITS[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
-    runs = repeated_windows(docs, windows, lambda contents, places, _: earlier_windows(contents, places, length), keep_first=True)
+    runs = repeated_windows(docs, windows, lambda contents, places, _, cores: earlier_windows(contents, places, cores, length, windows.core), keep_first=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
