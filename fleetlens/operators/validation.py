@@ -60,3 +60,22 @@ def validation_summary(validated: DataFrame) -> DataFrame:
     return validated.groupBy("doc_id").agg(F.first("hostname").alias("hostname"),
                                            F.count(F.lit(1)).alias("interfaces"),
                                            F.bool_and("valid").alias("all_valid"))
+
+
+def vlan_reach(rows: DataFrame) -> DataFrame:
+    """Per document and VLAN its access ports and trunks, how many other switches trunk it, and whether its ports are cut off.
+
+    VLANs count as numbers from 1 to 4094, other entries not at all. Other captures of the same
+    switch (by hostname) do not count as other switches.
+    """
+    numbers = F.array_distinct(F.transform(F.filter("trunked_vlan", vlan_ok), lambda v: v.cast("int")))
+    ports = rows.where((F.col("mode") == "access") & vlan_ok(F.col("access_vlan"))).select("doc_id", "hostname", F.col("access_vlan").cast("int").alias("vlan"), F.lit(1).alias("port"), F.lit(0).alias("trunk"))
+    trunks = rows.where("mode = 'trunk'").select("doc_id", "hostname", F.explode(numbers).alias("vlan"), F.lit(0).alias("port"), F.lit(1).alias("trunk"))
+    own = ports.unionByName(trunks).groupBy("doc_id", "hostname", "vlan").agg(F.sum("port").alias("access_ports"), F.sum("trunk").alias("trunks"))
+    carriers = trunks.where(F.col("hostname").isNotNull()).select("hostname", "vlan").distinct()
+    # At most 4,094 rows.
+    spread = F.broadcast(carriers.groupBy("vlan").agg(F.count(F.lit(1)).alias("_switches")))
+    found = own.join(spread, "vlan", "left").join(carriers.withColumn("_own", F.lit(1)), ["hostname", "vlan"], "left") \
+        .withColumn("elsewhere", F.coalesce("_switches", F.lit(0)) - F.coalesce("_own", F.lit(0)))
+    cut_off = (F.col("access_ports") > 0) & ((F.col("trunks") == 0) | (F.col("elsewhere") == 0))
+    return found.select("doc_id", "hostname", "vlan", "access_ports", "trunks", F.col("elsewhere").cast("bigint").alias("elsewhere"), cut_off.alias("cut_off"))

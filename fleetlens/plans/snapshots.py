@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import snapshots as S
 from fleetlens.session import run_dir, write_output
 from fleetlens.sources import topics
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.tables import read_table, table_path
 
 TELEMETRY_TOPIC = "bgp-telemetry"
 #: The fixed "now" of reproducible reports.
@@ -86,6 +86,12 @@ def topic_read(spark: SparkSession, data_dir: str, topic: str = TELEMETRY_TOPIC,
     return topics.read_topic(spark, table_path(data_dir, "topic_records"), topic, partitions)
 
 
+def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of every topic that feeds the other jobs."""
+    from fleetlens.operators.events import topic_health
+    return topic_health(read_table(spark, data_dir, "topic_records", spread_small=True))
+
+
 def tail_messages(spark: SparkSession, data_dir: str, topic: str = TELEMETRY_TOPIC,
                   n: int = 2000) -> DataFrame:
     return topics.tail_messages(topic_read(spark, data_dir, topic), n)

@@ -30,6 +30,10 @@ def inventory_structure_violations(spark: SparkSession, data_dir: str) -> DataFr
     return V.structure_violations(_rows(spark, data_dir))
 
 
+def vlan_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.vlan_reach(_rows(spark, data_dir))
+
+
 def switch_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.validation_summary(V.validate_interfaces(_rows(spark, data_dir)))
 
