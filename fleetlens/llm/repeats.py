@@ -131,13 +131,14 @@ def _alike(segments: DataFrame) -> DataFrame:
     return segments.join(same.join(kinds, "key"), ["key", "digest", "count"])
 
 
-def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[bytes], list[tuple], list[bool], list[int]], list[list[tuple[int, int]]]],
+def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[bytes], list[tuple], list[bool], list[int], list[int]], list[list[tuple[int, int]]]],
                      keep_first: bool, bits: int = 28, crowd: int = 1000) -> DataFrame:
     """Runs of windows (doc, start, count) that occur elsewhere; with ``keep_first``, that start earlier elsewhere.
 
     Equal segments decide that for all their windows at once. Where different segments share a
-    key, ``decide`` gets one of each content, with its place, whether it has copies and where the part
-    that all contents share begins in it, and returns the runs of windows to report. A key with more than ``crowd`` contents (a frequent passage in
+    key, ``decide`` gets one of each content, with its place, whether it has copies, where the part that
+    all contents of the key share begins in it, and the key. It gets whole keys, many at a time, and
+    returns the runs of windows to report. A key with more than ``crowd`` contents (a frequent passage in
     many surroundings) goes no such way: its windows are grouped one by one instead, spread over
     all tasks.
 
@@ -193,7 +194,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
         for group in whole_groups(batches, "key"):
             group = group.combine_chunks()
             places = [(d["doc_id"] is not None, d["doc_id"], d["hash"], s) for d, s in zip(group["doc"].to_pylist(), group["start"].to_pylist(), strict=True)]
-            found = decide(group["content"].to_pylist(), places, [n > 1 for n in group["copies"].to_pylist()], group["core"].to_pylist())
+            found = decide(group["content"].to_pylist(), places, [n > 1 for n in group["copies"].to_pylist()], group["core"].to_pylist(), group["key"].to_pylist())
             owner = [i for i, runs in enumerate(found) for _ in runs]
             starts = [places[i][3] + a for i, runs in enumerate(found) for a, _ in runs]
             yield pa.RecordBatch.from_arrays([group["doc"].combine_chunks().take(pa.array(owner, pa.int64())), pa.array(starts, pa.int64()),

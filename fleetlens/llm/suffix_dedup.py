@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -88,49 +89,60 @@ def _shared(parts: Sequence[bytes]) -> int:
     return next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
 
 
-def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int], length: int, core: int) -> list[list[tuple[int, int]]]:
-    """For each content, its windows that start earlier in another one.
+def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int], keys: list[int], length: int, core: int) -> list[list[tuple[int, int]]]:
+    """For each content, its windows that start earlier in another one, as runs (start, count).
 
     ``places`` has (has an id, doc_id, hash, start) of each content, which orders their windows.
-    All contents share ``core`` bytes, from ``cores`` on, that lie in each of their windows, and
-    equal windows hold them at the same place. So these bytes, with all that the contents also
-    share on both sides, are one sign of the text whose suffix array makes equal windows neighbours.
+    Contents under one key, which come together, share ``core`` bytes, from ``cores`` on, that lie in
+    each of their windows, and equal windows hold them at the same place. So these bytes, with all that
+    these contents also share on both sides, are one sign of their own in the text whose suffix array
+    makes equal windows neighbours.
     """
-    lefts = [content[:at] for content, at in zip(contents, cores, strict=True)]
-    rights = [content[at + core:] for content, at in zip(contents, cores, strict=True)]
-    before, after = _shared([left[::-1] for left in lefts]), _shared(rights)
-    sign, end = "\u0100", "\u0101"
-    parts = [left[:len(left) - before].decode("latin-1") + sign + right[after:].decode("latin-1") + end for left, right in zip(lefts, rights, strict=True)]
-    text = "".join(parts)
-    where = [(i, at) for i, part in enumerate(parts) for at in range(len(part))]
     found: list[list[tuple[int, int]]] = [[] for _ in contents]
-    same: dict[int, tuple[str, list[tuple]]] = {}
+    parts, where, around, rank, end = [], [], [], [0] * len(contents), chr(0x100)
+    for number, (_, group) in enumerate(groupby(range(len(contents)), key=keys.__getitem__)):
+        group = list(group)
+        lefts, rights = [contents[i][:cores[i]] for i in group], [contents[i][cores[i] + core:] for i in group]
+        before, after = _shared([left[::-1] for left in lefts]), _shared(rights)
+        # Windows that hold nothing but what all share, by how far left of the core they begin, from ``least`` on.
+        least = max(0, length - core - after)
+        order = sorted(group, key=lambda i: (places[i][0], places[i][1] or 0, places[i][2], places[i][3] + cores[i]))
+        for place, i in enumerate(order):
+            rank[i] = place
+            if place and least <= before:
+                found[i].append((cores[i] - before, before - least + 1))
+        for i, left, right in zip(group, lefts, rights, strict=True):
+            part = left[:len(left) - before].decode("latin-1") + chr(0x101 + number) + right[after:].decode("latin-1") + end
+            parts.append(part)
+            where += [(i, at) for at in range(len(part))]
+            around.append((before, after, least))
+    text = "".join(parts)
+    same: dict[tuple[int, int], tuple[str, list[int]]] = {}
 
-    def report(group: list[tuple]) -> None:
+    def report(left: int, group: list[int]) -> None:
         if len(group) > 1:
-            first = min(group)[:4]
-            for *place, i, offset in group:
-                if tuple(place) != first:
-                    found[i].append((offset, 1))
+            first = min(group, key=rank.__getitem__)
+            for i in group:
+                if i != first:
+                    found[i].append((cores[i] - left, 1))
 
     for at in suffix_array([*(ord(char) + 1 for char in text), 0])[1:]:
         i, offset = where[at]
+        before, after, least = around[i]
         ahead = cores[i] - before - offset
-        # Windows that begin within the sign start there too; each tells how far left of the core it begins.
-        for left in (ahead + before,) if ahead > 0 else range(before + 1) if ahead == 0 else ():
-            start = cores[i] - left
-            if start + length > len(contents[i]):
+        for left in (ahead + before,) if ahead > 0 else range(min(before + 1, least)) if ahead == 0 else ():
+            if cores[i] - left + length > len(contents[i]):
                 continue
             window = text[at:at + ahead + 1 + max(0, length - core - left - after)]
-            known, doc_id, hashed, place = places[i]
-            entry = (known, doc_id or 0, hashed, place + start, i, start)
-            if left in same and same[left][0] == window:
-                same[left][1].append(entry)
+            known = same.get((keys[i], left))
+            if known and known[0] == window:
+                known[1].append(i)
             else:
-                report(same[left][1] if left in same else [])
-                same[left] = window, [entry]
-    for _, group in same.values():
-        report(group)
+                if known:
+                    report(left, known[1])
+                same[keys[i], left] = window, [i]
+    for (_, left), (_, group) in same.items():
+        report(left, group)
     return found
 
 
@@ -145,7 +157,7 @@ def drop_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     gives no rows. Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
     windows = Windows(lambda text: _UNITS[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
-    runs = repeated_windows(docs, windows, lambda contents, places, _, cores: earlier_windows(contents, places, cores, length, windows.core), keep_first=True)
+    runs = repeated_windows(docs, windows, lambda contents, places, _, cores, keys: earlier_windows(contents, places, cores, keys, length, windows.core), keep_first=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

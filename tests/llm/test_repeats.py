@@ -62,6 +62,19 @@ def test_strings_equal_a_plain_search(docs, rows, crowd, monkeypatch):
     assert sorted(map(tuple, drop_earlier_strings(docs(rows)).collect()), key=str) == plain_strings(rows, 100)
 
 
+def test_texts_that_differ_in_single_places(docs):
+    """Made-up copies with one to three changed letters, so that equal surroundings hold different middles."""
+    rng = random.Random(7)
+    base = [sentence(i, 120) for i in range(4)]
+    edited = []
+    for i in range(120):
+        text = list(rng.choice(base)[rng.randrange(200):])
+        for _ in range(rng.randint(1, 3)):
+            text[rng.randrange(len(text))] = rng.choice("xyz")
+        edited.append((i, "".join(text)))
+    assert sorted(map(tuple, drop_earlier_strings(docs(edited)).collect()), key=str) == plain_strings(edited, 100)
+
+
 @pytest.mark.parametrize("crowd", [1000, 3])
 def test_phrases_equal_a_plain_search(docs, rows, crowd, monkeypatch):
     monkeypatch.setattr(repeats.repeated_windows, "__defaults__", (26, crowd))
