@@ -210,7 +210,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
     whole = judged.filter("again").select("doc", "start", "count")
     contested = judged.filter("compared is not null").select("doc", "start", "count", "compared.*").dropDuplicates(["doc", "start"])
     discard(segments)
-    asked = docs.sparkSession.sparkContext.broadcast(BitTable.of(contested.select("spot"), bits))
+    asked = docs.sparkSession.sparkContext.broadcast(BitTable.of(judged.filter("compared is not null").select("compared.spot"), bits))
     contents = texts.mapInArrow(lambda batches: read(batches, asked), f"{doc}, start long, core long, content binary")
     contents = stored(contents.join(contested.drop("spot"), ["doc", "start"]), "contents")
     few = contents.filter(F.col("kinds") <= crowd).repartition("key").sortWithinPartitions("key").mapInArrow(compare, run)
