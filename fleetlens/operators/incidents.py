@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json as J
@@ -60,6 +60,27 @@ def telemetry_coverage(notifications: DataFrame, responses: DataFrame) -> DataFr
         (F.col("gap") / 1e9).alias("longest_gap"), ((now - F.col("last")) / 1e9).alias("silent"))
 
 
+def contacts(notifications: DataFrame, silence_ns: int) -> DataFrame:
+    """First and last message time of each router per slice of time as long as the silence to look for.
+
+    No such silence fits between two messages of one slice, so these two times are all that
+    ``silences`` needs. Copies and the order of arrival make no difference.
+    """
+    return notifications.groupBy("target", T.floor_div(F.col("timestamp"), silence_ns).alias("slice")) \
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+
+def silences(contacts: DataFrame, silence_ns: int) -> DataFrame:
+    """When each router fell silent for longer than ``silence_ns``, and when it came back.
+
+    ``back_ts`` is null for a router that is silent still. Now is the newest message of all routers.
+    """
+    back = F.lead("first").over(Window.partitionBy("target").orderBy("slice"))
+    now = contacts.select(F.max("last")).scalar()
+    return contacts.select("target", "last", back.alias("back")).where(F.coalesce("back", now) - F.col("last") > silence_ns) \
+        .select("target", T.ns_to_ts(F.col("last")).alias("silent_from"), T.ns_to_ts(F.col("back")).alias("back_ts"))
+
+
 def incident_evidence(incidents: DataFrame, metrics: DataFrame, log: DataFrame, minutes: int = 10) -> DataFrame:
     """What a router's metrics and interfaces showed from ``minutes`` before each of its incidents up to its start.
 
