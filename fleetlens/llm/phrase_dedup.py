@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,11 @@ from fleetlens.llm.common import table
 from fleetlens.llm.repeats import Windows, covered, repeated_windows, with_runs
 
 
-def _hashed(text: bytes) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(word) for word in text.split()], np.uint64)
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, and how many words each text has."""
+    split = [text.split() for text in texts.to_pylist()]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, sizes.sum()), sizes
 
 
 def _phrases(text: bytes):

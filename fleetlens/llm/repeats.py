@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,54 +65,83 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(after[:n - width + 1], before[width - 1:n]) & _SPOT).astype(np.int64)
 
 
+def _groups(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Neighbouring texts, of ``_PIECE`` bytes in all at most, with the number of the first. A longer text stands alone."""
+    first = held = 0
+    for i, size in enumerate(pc.binary_length(texts).to_pylist()):
+        if held and held + size > _PIECE:
+            yield first, texts.slice(first, i - first)
+            first, held = i, 0
+        held += size
+    yield first, texts.slice(first)
+
+
 @dataclass(frozen=True)
 class Windows:
-    """How texts are cut: units of a text, window length, gram length, and windows per segment at most."""
+    """How texts are cut: units of all texts and how many each has, window length, gram length, and windows per segment at most."""
 
-    units: Callable[[bytes], np.ndarray]
+    units: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     part: Callable[[bytes], Callable[[int, int], bytes]]
     length: int
     gram: int
     block: int
 
-    def pieces(self, text: bytes) -> Iterator[tuple[int, Grams, np.ndarray, np.ndarray]]:
-        """Stretches of a text with their offset, gram hashes, and each window's anchor; long texts come in several."""
-        units = self.units(text)
-        for at in range(0, len(units) - self.length + 1, _PIECE):
-            grams = Grams(units[at:at + _PIECE + self.length - 1])
-            every = grams.every(self.gram)
-            yield at, grams, every, _lowest(every, self.length - self.gram + 1)
-
-    def anchors(self, text: bytes) -> np.ndarray:
-        found = [every[anchor[np.flatnonzero(np.diff(anchor, prepend=-1))]] for _, _, every, anchor in self.pieces(text)]
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
     @property
     def core(self) -> int:
         """Length of what all windows of a segment share."""
         return self.length - self.block + 1
 
-    def segments(self, text: bytes, known: BitTable) -> list[np.ndarray]:
-        """start, count, key, digest and place of the shared core of the segments whose anchor is in ``known``."""
-        found = [[np.zeros(0, np.int64)] * 5]
-        for at, grams, every, anchor in self.pieces(text):
+    def pieces(self, texts: pa.Array) -> Iterator[tuple]:
+        """Short texts together and long ones in pieces, which never changes how a text is cut.
+
+        Yields the number of the first text, where texts begin and end, the offset of the piece, its
+        gram hashes, each window's anchor, and at which windows a text begins or has no more whole ones.
+        """
+        for first, group in _groups(texts):
+            units, sizes = self.units(group)
+            ends = np.cumsum(sizes)
+            begins = ends - sizes
+            borders = np.concatenate([begins, np.maximum(begins, ends - self.length + 1)])
+            for at in range(0, len(units) - self.length + 1, _PIECE):
+                grams = Grams(units[at:at + _PIECE + self.length - 1])
+                every = grams.every(self.gram)
+                anchor = _lowest(every, self.length - self.gram + 1)
+                border = np.zeros(len(anchor), bool)
+                border[borders[(borders >= at) & (borders < at + len(anchor))] - at] = True
+                border[0] = True
+                yield first, begins, ends, at, grams, every, anchor, border
+
+    def anchors(self, texts: pa.Array) -> np.ndarray:
+        found = [np.zeros(0, np.uint64)]
+        for _, begins, ends, at, _, every, anchor, new in self.pieces(texts):
+            new[1:] |= anchor[1:] != anchor[:-1]
+            starts = np.flatnonzero(new)
+            whole = starts + at + self.length <= ends[np.searchsorted(begins, starts + at, "right") - 1]
+            found.append(every[anchor[starts[whole]]])
+        return np.concatenate(found)
+
+    def segments(self, texts: pa.Array, known: BitTable) -> list[np.ndarray]:
+        """Number of the text, start, count, key, digest and place of the shared core of the segments whose anchor is in ``known``."""
+        found = [[np.zeros(0, np.int64)] * 6]
+        for first, begins, ends, at, grams, every, anchor, new in self.pieces(texts):
             turn = (anchor - np.arange(len(anchor))) // self.block
-            starts = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(turn, prepend=-1))
-            counts = np.diff(starts, append=len(anchor))
-            keep = known.has(every[anchor[starts]])
-            starts, counts = starts[keep], counts[keep]
+            new[1:] |= (anchor[1:] != anchor[:-1]) | (turn[1:] != turn[:-1])
+            starts = np.flatnonzero(new)
+            counts = np.diff(starts, append=len(new))
+            owner = np.searchsorted(begins, starts + at, "right") - 1
+            keep = (starts + at + self.length <= ends[owner]) & known.has(every[anchor[starts]])
+            starts, counts, owner = starts[keep], counts[keep], owner[keep]
             core = anchor[starts] - turn[starts] * self.block
             key = grams.hashes(core, core + self.core)
             digest = grams.hashes(starts, starts + counts + self.length - 1, 0xA0761D6478BD642F)
-            found.append([starts + at, counts, key.view(np.int64), digest.view(np.int64), core - starts])
+            found.append([owner + first, starts + at - begins[owner], counts, key.view(np.int64), digest.view(np.int64), core - starts])
         return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
 def _repeated_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [windows.anchors(text.as_py()) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["anchor"])
+            yield pa.RecordBatch.from_arrays([pa.array(windows.anchors(batch.column(0)).view(np.int64))], ["anchor"])
 
     return texts.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor")
 
@@ -150,33 +180,28 @@ def repeated_windows(docs: DataFrame, windows: Windows, decide: Callable[[list[b
     doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
     known = docs.sparkSession.sparkContext.broadcast(BitTable.of(stored(_repeated_anchors(texts, windows), "anchors"), bits))
 
-    def rows(batch: pa.RecordBatch, owner: list[int], columns: list, names: list[str]) -> pa.RecordBatch:
+    def rows(batch: pa.RecordBatch, owner: list[int] | np.ndarray, columns: list, names: list[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(owner, pa.int64())), *columns], ["doc", *names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [windows.segments(text.as_py(), known.value) for text in batch.column("text")]
-            owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            if len(owner):
-                yield rows(batch, owner, [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)], ["start", "count", "key", "digest"])
+            owner, *columns, _ = windows.segments(batch.column("text"), known.value)
+            yield rows(batch, owner, [pa.array(column) for column in columns], ["start", "count", "key", "digest"])
 
     def read(batches: Iterator[pa.RecordBatch], asked) -> Iterator[pa.RecordBatch]:
         """The content of segments whose spot is in ``asked``."""
         for batch in batches:
+            texts, out = batch.column("text"), []
+            owner, start, count, key, digest, core = windows.segments(texts, known.value)
             hashes = batch.column("doc").field("hash").to_numpy()
-            owner, starts, cores, out = [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                text = text.as_py()
-                start, count, key, digest, core = windows.segments(text, known.value)
-                hit = asked.value.has((key ^ digest ^ start ^ hashes[i]).view(np.uint64))
-                if hit.any():
-                    part = windows.part(text)
-                    cores += core[hit].tolist()
-                    for a, n in zip(start[hit].tolist(), count[hit].tolist(), strict=True):
-                        owner.append(i)
-                        starts.append(a)
-                        out.append(part(a, a + n + windows.length - 1))
-            yield rows(batch, owner, [pa.array(starts, pa.int64()), pa.array(cores, pa.int64()), pa.array(out, pa.binary())], ["start", "core", "content"])
+            hit = asked.value.has((key ^ digest ^ start ^ hashes[owner]).view(np.uint64))
+            owner, start, count, core = owner[hit], start[hit], count[hit], core[hit]
+            last = -1
+            for i, a, n in zip(owner.tolist(), start.tolist(), count.tolist(), strict=True):
+                if i != last:
+                    part, last = windows.part(texts[i].as_py()), i
+                out.append(part(a, a + n + windows.length - 1))
+            yield rows(batch, owner, [pa.array(start), pa.array(core), pa.array(out, pa.binary())], ["start", "core", "content"])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments cut into single windows, with a digest of each."""

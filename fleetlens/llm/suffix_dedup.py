@@ -9,6 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.common import table
@@ -17,6 +18,11 @@ from fleetlens.llm.repeats import Windows, covered, repeated_windows, with_runs
 _UNITS = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 
 
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A random number for each byte of all texts, and how many bytes each text has."""
+    return _UNITS[np.frombuffer(b"".join(texts.to_pylist()), np.uint8)], pc.binary_length(texts).to_numpy()
+
+
 def suffix_array(text: Sequence[int]) -> list[int]:
     """The suffixes of ``text`` in order, in linear steps without recursion. Its last value must be its only smallest.
 
@@ -156,7 +162,7 @@ def drop_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     text share their result; a null doc_id comes first. Other columns are ignored; an empty table
     gives no rows. Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
-    windows = Windows(lambda text: _UNITS[np.frombuffer(text, np.uint8)], lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
+    windows = Windows(_bytes, lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
     runs = repeated_windows(docs, windows, lambda contents, places, _, cores, keys: earlier_windows(contents, places, cores, keys, length, windows.core), keep_first=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,12 +4,16 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import repeats
+from fleetlens.llm.bit_table import BitTable
 from fleetlens.llm.line_dedup import drop_repeated_chunks, line_chunks
-from fleetlens.llm.phrase_dedup import deep_nodes, drop_repeated_phrases
-from fleetlens.llm.suffix_dedup import drop_earlier_strings, suffix_array
+from fleetlens.llm.phrase_dedup import _hashed, deep_nodes, drop_repeated_phrases
+from fleetlens.llm.repeats import Windows
+from fleetlens.llm.suffix_dedup import _bytes, drop_earlier_strings, suffix_array
 from tests.llm.conftest import sentence
 
 
@@ -132,3 +136,16 @@ def test_empty_tables_and_repeated_rows(docs):
     assert [r.n_removed for r in drop_repeated_chunks(twice).collect()] == [0, 0]
     for job in (drop_earlier_strings, drop_repeated_phrases, drop_repeated_chunks):
         assert job(docs([])).count() == 0
+
+
+def test_texts_are_cut_alike_in_any_company():
+    """Copies must be cut alike whatever stands before them; blank, short and long texts are mixed in."""
+    texts = [sentence(i, 20 + 15 * (i % 9)).encode() for i in range(60)] + [b"", b"short", b" \t\x0b ", sentence(99, 60_000).encode(), b""]
+    for windows in (Windows(_bytes, None, 100, 32, 34), Windows(_hashed, None, 35, 12, 6)):
+        everything = BitTable(np.full(16, 0xFFFFFFFFFFFFFFFF, np.uint64))
+        alone = [windows.segments(pa.array([text], pa.binary()), everything) for text in texts]
+        for i, found in enumerate(alone):
+            found[0] = found[0] + i
+        together = windows.segments(pa.array(texts, pa.binary()), everything)
+        assert len(together[0]) > 1000
+        assert all((a == np.concatenate(b)).all() for a, b in zip(together, zip(*alone, strict=True), strict=True))
