@@ -82,9 +82,9 @@ def drop_repeated_phrases(docs: DataFrame, length: int = 35) -> DataFrame:
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, found in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text"), covered(batch.column("runs"), length), strict=True):
                 words, kept, at = text.as_py().split(), [], 0
-                for start, end in covered(found, length):
+                for start, end in spans:
                     kept += words[at:start]
                     at = end
                 kept += words[at:]

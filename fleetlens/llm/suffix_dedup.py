@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -24,75 +23,36 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
-    """The suffixes of ``text`` in order, in linear steps without recursion. Its last value must be its only smallest.
+    """The suffixes of ``text``, values of 0 or more, in order.
 
-    First the suffixes are grouped by first value. Groups are taken in descending order: every
-    member finds the nearest earlier suffix of a lower group, and those found move, by how many
-    members found them, to new groups just above their own. In the end a group holds the suffixes
-    that share their longest Lyndon prefix. Then, from the smallest suffix on, each suffix puts
-    those whose Lyndon prefix ends before it in the next place of their groups.
+    Suffixes are ranked by their first values, then by twice as many in each turn, as the rank of
+    what follows is known from the turn before. Only those that still share a rank are sorted again.
     """
-    size = len(text)
-    members: dict[int, list[int]] = {}
-    by_value: dict[int, list[int]] = defaultdict(list)
-    for i, value in enumerate(text):
-        by_value[value].append(i)
-    group, end_of, start_at = [0] * size, {}, {}
-    at = 0
-    for value in sorted(by_value):
-        found = by_value[value]
-        for i in found:
-            group[i] = at
-        members[at] = found
-        end_of[at] = at + len(found)
-        start_at[at + len(found)] = at
-        at += len(found)
-    lower = [-1] * size
-    while at:
-        now = start_at[at]
-        hits: dict[int, int] = {}
-        for i in members[now]:
-            if group[i] == now:
-                before = i - 1
-                while before >= 0 and group[before] >= now:
-                    before = lower[before]
-                lower[i] = before
-                if before >= 0:
-                    hits[before] = hits.get(before, 0) + 1
-        moved: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i in sorted(hits):
-            moved[-hits[i], group[i]].append(i)
-        for _, old in sorted(moved):
-            found = moved[_, old]
-            end = end_of[old]
-            new = end - len(found)
-            if new > old:
-                for i in found:
-                    group[i] = new
-                members[new] = found
-                end_of[new], start_at[end] = end, new
-                end_of[old], start_at[new] = new, old
-        at = now
-    order, free = [-1] * size, group[:]
-    place = {start: start for start in end_of}
-    order[0] = size - 1
-    placed = bytearray(size)
-    placed[size - 1] = 1
-    for i in range(size):
-        before = order[i] - 1
-        while before >= 0 and not placed[before]:
-            start = free[before]
-            order[place[start]] = before
-            place[start] += 1
-            placed[before] = 1
-            before = lower[before]
-    return order
+    rank = np.unique(np.asarray(text), return_inverse=True)[1].astype(np.int64)
+    order = np.argsort(rank, kind="stable")
+    rank = np.searchsorted(rank[order], rank)
+    places, known = np.arange(len(order)), 1
+    while len(places):
+        suffixes = order[places]
+        after = np.zeros(len(places), np.int64)
+        more = suffixes + known < len(rank)
+        after[more] = rank[suffixes[more] + known] + 1
+        pairs = rank[suffixes] << 32 | after
+        turn = np.argsort(pairs)
+        suffixes, pairs = suffixes[turn], pairs[turn]
+        order[places] = suffixes
+        new = np.ones(len(places) + 1, bool)
+        new[1:-1] = pairs[1:] != pairs[:-1]
+        rank[suffixes] = places[np.maximum.accumulate(np.where(new[:-1], np.arange(len(places)), 0))]
+        places, known = places[~(new[:-1] & new[1:])], 2 * known
+    return order.tolist()
 
 
 def _shared(parts: Sequence[bytes]) -> int:
     """How many first bytes all parts share."""
     low, high = min(parts), max(parts)
-    return next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
+    size = min(len(low), len(high))
+    return size - ((int.from_bytes(low[:size]) ^ int.from_bytes(high[:size])).bit_length() + 7) // 8
 
 
 def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int], keys: list[int], length: int, core: int) -> list[list[tuple[int, int]]]:
@@ -105,7 +65,7 @@ def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int]
     makes equal windows neighbours.
     """
     found: list[list[tuple[int, int]]] = [[] for _ in contents]
-    parts, where, around, rank, end = [], [], [], [0] * len(contents), chr(0x100)
+    parts, around, rank, end = [], [], [0] * len(contents), chr(0x100)
     for number, (_, group) in enumerate(groupby(range(len(contents)), key=keys.__getitem__)):
         group = list(group)
         lefts, rights = [contents[i][:cores[i]] for i in group], [contents[i][cores[i] + core:] for i in group]
@@ -120,9 +80,14 @@ def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int]
         for i, left, right in zip(group, lefts, rights, strict=True):
             part = left[:len(left) - before].decode("latin-1") + chr(0x101 + number) + right[after:].decode("latin-1") + end
             parts.append(part)
-            where += [(i, at) for at in range(len(part))]
             around.append((before, after, least))
     text = "".join(parts)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    owner = np.repeat(np.arange(len(contents)), sizes)
+    # How far right of each place its content's sign stands, and whether a whole window that holds the sign begins there.
+    left_of_sign = np.array([at - before for at, (before, *_) in zip(cores, around, strict=True)], np.int64)
+    ahead = left_of_sign[owner] - np.arange(len(text)) + np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begins = (ahead == 0) | (ahead > 0) & (left_of_sign[owner] - ahead + length <= np.fromiter(map(len, contents), np.int64, len(contents))[owner])
     same: dict[tuple[int, int], tuple[str, list[int]]] = {}
 
     def report(left: int, group: list[int]) -> None:
@@ -132,14 +97,14 @@ def earlier_windows(contents: list[bytes], places: list[tuple], cores: list[int]
                 if i != first:
                     found[i].append((cores[i] - left, 1))
 
-    for at in suffix_array([*(ord(char) + 1 for char in text), 0])[1:]:
-        i, offset = where[at]
+    suffixes = np.array(suffix_array(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)), np.int64)
+    suffixes = suffixes[begins[suffixes]]
+    for at, i, right in zip(suffixes.tolist(), owner[suffixes].tolist(), ahead[suffixes].tolist(), strict=True):
         before, after, least = around[i]
-        ahead = cores[i] - before - offset
-        for left in (ahead + before,) if ahead > 0 else range(min(before + 1, least)) if ahead == 0 else ():
+        for left in (right + before,) if right else range(min(before + 1, least)):
             if cores[i] - left + length > len(contents[i]):
                 continue
-            window = text[at:at + ahead + 1 + max(0, length - core - left - after)]
+            window = text[at:at + right + 1 + max(0, length - core - left - after)]
             known = same.get((keys[i], left))
             if known and known[0] == window:
                 known[1].append(i)
@@ -163,14 +128,13 @@ def drop_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     gives no rows. Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256.
     """
     windows = Windows(_bytes, lambda text: lambda a, b: text[a:b], length, max(1, length * 32 // 100), max(1, length * 34 // 100))
-    runs = repeated_windows(docs, windows, lambda contents, places, _, cores, keys: earlier_windows(contents, places, cores, keys, length, windows.core), keep_first=True)
+    runs = repeated_windows(docs, windows, lambda contents, places, cores, keys: earlier_windows(contents, places, cores, keys, length, windows.core), keep_first=True)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, found in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text"), covered(batch.column("runs"), length), strict=True):
                 text, kept, at = text.as_py(), hashlib.sha256(), 0
-                spans = covered(found, length)
                 for start, end in spans:
                     kept.update(text[at:start])
                     at = end

@@ -149,3 +149,22 @@ def test_texts_are_cut_alike_in_any_company():
         together = windows.segments(pa.array(texts, pa.binary()), everything)
         assert len(together[0]) > 1000
         assert all((a == np.concatenate(b)).all() for a, b in zip(together, zip(*alone, strict=True), strict=True))
+
+
+def test_segments_travel_once(spark):
+    """Whether a segment stands elsewhere is decided with one shuffle, as more would fill the disks."""
+    segments = spark.createDataFrame([((i % 3, i), i, 1, i % 4, i % 2, False) for i in range(12)],
+                                     "doc struct<doc_id:long,hash:long>, start long, count long, key long, digest long, again boolean")
+    for keep_first, again in ((True, 8), (False, 12)):
+        judged = repeats._judged(segments, keep_first)
+        assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert judged.where("again").count() == again and judged.where("lead").count() == 4
+
+
+def test_copies_in_one_batch_leave_one_for_all():
+    """A frequent passage must not send all its copies to the task of one key."""
+    columns = np.ones(6, np.int64), np.array([5, 5, 5, 6, 5, 5]), np.array([9, 9, 9, 7, 8, 9])
+    again, spoken_for = repeats._settled(np.array([4, 2, 7, 1, 3, 2]), *columns, True)
+    assert again.tolist() == spoken_for.tolist() == [True, False, True, False, False, False]
+    again, spoken_for = repeats._settled(np.array([4, 2, 7, 1, 3, 2]), *columns, False)
+    assert again.tolist() == [True, True, True, False, False, True] and spoken_for.tolist() == [True, False, True, False, False, False]
