@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import json as J
 from fleetlens.functions import paths as P
 from fleetlens.functions import time as T
-from fleetlens.operators.updates import ORDER, deleted_path, session_state
+from fleetlens.operators.updates import ORDER, computed_once, deleted_path, session_state
 from fleetlens.session import materialize
 
 ENTITY = ["target", "kind", "key", "field"]
@@ -39,15 +39,15 @@ def entity_events(log: DataFrame, every_ns: int) -> DataFrame:
 
     ``log`` has the parsed ``elem``. Works on a stream too.
     """
-    neighbor = P.last_key(F.col("elem"), "neighbor", "neighbor-address")
-    interface = P.last_key(F.col("elem"), "interface", "name")
-    leaf = F.try_element_at(F.col("elem"), F.lit(-1))["name"]
-    state = session_state()
+    read = log.select("*", computed_once(
+        P.last_key(F.col("elem"), "neighbor", "neighbor-address").alias("_neighbor"), P.last_key(F.col("elem"), "interface", "name").alias("_interface"),
+        F.try_element_at(F.col("elem"), F.lit(-1))["name"].alias("_leaf"), session_state().alias("_state")))
+    neighbor, interface, leaf, state = (F.col(c) for c in ("_neighbor", "_interface", "_leaf", "_state"))
     is_update = F.col("op") == "update"
     is_state = is_update & (neighbor != "unknown") & state.isNotNull()
     is_counter = is_update & leaf.isin("in-octets", "out-octets") & (interface != "unknown")
     kind = F.when(~is_update, DELETE).when(is_state, NEIGHBOR).when(is_counter, COUNTER).otherwise(OTHER)
-    return log.select(
+    return read.select(
         "target", kind.alias("kind"), F.when(is_state, neighbor).when(is_counter, interface).alias("key"),
         F.when(is_state, "state").when(is_counter, leaf).alias("field"),
         T.floor_div(F.col("ts_ns"), every_ns).alias("period"), F.lit(True).alias("alive"),
@@ -123,16 +123,16 @@ def _span_snapshots(group: tuple, rows: pa.Table) -> pa.Table:
         return _SNAPSHOTS.empty_table()
     neighbors, interfaces = (np.unique(key[kind == k].astype(object)) for k in (NEIGHBOR, COUNTER))
     row, up = _held(periods, neighbors, np.flatnonzero(kind == NEIGHBOR), key, period, alive)
-    bgp_neighbors = _lists(up, {"neighbor_ip": pa.array(neighbors[np.nonzero(up)[1]], pa.string()), "state": state.take(pa.array(row[up], pa.int64()))})
+    bgp_neighbors = _lists(up, {"neighbor_ip": pa.array(neighbors, pa.string()).take(pa.array(np.nonzero(up)[1])), "state": state.take(pa.array(row[up], pa.int64()))})
     sides = [_held(periods, interfaces, np.flatnonzero(field == leaf), key, period, alive) for leaf in ("in-octets", "out-octets")]
     present = sides[0][1] | sides[1][1]
     packets = [pa.array(np.where(known, count[row], 0)[present], pa.int64()) for row, known in sides]
-    names = pa.array(interfaces[np.nonzero(present)[1]], pa.string())
+    names = pa.array(interfaces, pa.string()).take(pa.array(np.nonzero(present)[1]))
     return pa.table([pa.array([group[0].as_py()] * len(periods), pa.string()), pa.array(periods),
                      _lists(present, {"name": names, "in_packets": packets[0], "out_packets": packets[1]}), bgp_neighbors], schema=_SNAPSHOTS)
 
 
-def fold_snapshots(changes: DataFrame, marks: DataFrame, periods: int = 720) -> DataFrame:
+def fold_snapshots(changes: DataFrame, marks: DataFrame, periods: int = 2880) -> DataFrame:
     """One snapshot for each ``(target, period)`` in ``marks``, from ``entity_changes``.
 
     ``periods`` is the length of a span. A task holds one router's entities over one span.

@@ -57,3 +57,9 @@ def test_fold_matches_sequential_python(spark, small_dir):
     assert got.keys() == expected.keys()
     bad = [k for k in got if got[k] != expected[k]]
     assert not bad, [(k, got[k], expected[k]) for k in bad[:2]]
+
+
+def test_values_are_decoded_once_per_update(spark, small_dir):
+    log, _ = U.flatten_notifications(spark.read.parquet(f"{small_dir}/gnmi_notifications.parquet"))
+    decoded = [df._jdf.queryExecution().optimizedPlan().toString().count("digits") for df in (log, R.entity_events(log, EVERY))]
+    assert 0 < decoded[1] <= decoded[0]
